@@ -27,7 +27,11 @@ DISPATCH_COLUMNS = [
     "primary_reserve", "primary_reserve_requirement", "primary_reserve_shortfall", "contingency_reserve",
     "contingency_reserve_requirement", "contingency_reserve_shortfall", "eheur", "solar"]
 LOOKAHEAD_COLUMNS = DISPATCH_COLUMNS[:3] + ["load_scenario", "forecast_date", "forecast_period"] + DISPATCH_COLUMNS[3:]
-LANDING_ORDER = F.struct("fetched_at", "payload_id")
+
+
+def landing_order():
+    """Which copy of a response wins: the latest landing, then the larger payload id."""
+    return F.struct("fetched_at", "payload_id")
 
 
 def issued_prices(prices: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def issued_prices(prices: DataFrame) -> DataFrame:
     payload = F.struct(*PRICE_MEASURES)
     return (prices.where(F.col("date").isNotNull() & F.col("period").isNotNull())
             .groupBy("market_id", "issue_date", "issue_period", "date", "period")
-            .agg(F.max_by(payload, LANDING_ORDER).alias("_p"))
+            .agg(F.max_by(payload, landing_order()).alias("_p"))
             .select("market_id", "issue_date", "issue_period", "date", "period", "_p.*"))
 
 
@@ -62,7 +66,7 @@ def latest_catalogues(unwrapped: DataFrame) -> DataFrame:
     """payload_id of the latest usable catalogue per (market, issue slot, run type, scenario)."""
     cat = unwrapped.where((F.col("feed") == "catalogue") & F.col("usable"))
     return cat.groupBy("market_id", "issue_date", "issue_period", "run_type", "load_scenario").agg(
-        F.max_by("payload_id", LANDING_ORDER).alias("payload_id"))
+        F.max_by("payload_id", landing_order()).alias("payload_id"))
 
 
 def selected_runs(unwrapped: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def selected_runs(unwrapped: DataFrame, catalogue: DataFrame) -> DataFrame:
 def latest_run_responses(unwrapped: DataFrame, feed: str) -> DataFrame:
     """payload_id of the latest usable response of ``feed`` per (market, run)."""
     u = unwrapped.where((F.col("feed") == feed) & F.col("usable") & F.col("run_id").isNotNull())
-    return u.groupBy("market_id", "run_id").agg(F.max_by("payload_id", LANDING_ORDER).alias("payload_id"))
+    return u.groupBy("market_id", "run_id").agg(F.max_by("payload_id", landing_order()).alias("payload_id"))
 
 
 def run_energy(unwrapped: DataFrame, energy: DataFrame) -> DataFrame:
