@@ -1,0 +1,320 @@
+"""Small recurrent networks in NumPy: the per-series step of the model jobs.
+
+Spark spreads the series over the cluster (one ``applyInPandas`` group per
+series); inside a group this module fits or applies one network on that
+series' windows. Gate layouts follow the usual definitions: LSTM gates in the
+order input, forget, cell, output with the forget bias started at 1; GRU gates
+update, reset, candidate with the reset gate applied after the recurrent
+product. Fitting is mean squared error with Adam on shuffled mini-batches.
+
+Weights travel as ``npz`` bytes, so a stored model version is one binary
+column next to its scaler parameters.
+"""
+
+from __future__ import annotations
+
+import io
+import zlib
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _glorot(rng, n_in, n_out):
+    lim = np.sqrt(6.0 / (n_in + n_out))
+    return rng.uniform(-lim, lim, (n_in, n_out))
+
+
+def _orthogonal(rng, n, m):
+    a = rng.normal(size=(max(n, m), min(n, m)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if n >= m else q.T
+
+
+class Dense:
+    def __init__(self, params, name, n_in, units, activation, rng):
+        self.k, self.b = f"{name}/kernel", f"{name}/bias"
+        params.setdefault(self.k, _glorot(rng, n_in, units))
+        params.setdefault(self.b, np.zeros(units))
+        self.activation = activation
+        self.units = units
+
+    def forward(self, p, x, train, rng):
+        y = x @ p[self.k] + p[self.b]
+        if self.activation == "sigmoid":
+            y = _sigmoid(y)
+        self._x, self._y = x, y
+        return y
+
+    def backward(self, p, g, dy):
+        if self.activation == "sigmoid":
+            dy = dy * self._y * (1.0 - self._y)
+        g[self.k] += self._x.T @ dy
+        g[self.b] += dy.sum(0)
+        return dy @ p[self.k].T
+
+
+class LSTM:
+    """LSTM over (batch, time, features); ``dropout`` drops input features, one mask per sequence."""
+
+    def __init__(self, params, name, n_in, units, rng, return_sequences=False, reverse=False, dropout=0.0):
+        self.w, self.r, self.b = f"{name}/kernel", f"{name}/recurrent", f"{name}/bias"
+        bias = np.zeros(4 * units)
+        bias[units:2 * units] = 1.0
+        params.setdefault(self.w, _glorot(rng, n_in, 4 * units))
+        params.setdefault(self.r, _orthogonal(rng, units, 4 * units))
+        params.setdefault(self.b, bias)
+        self.units, self.seq, self.reverse, self.dropout = units, return_sequences, reverse, dropout
+
+    def forward(self, p, x, train, rng):
+        U = self.units
+        if self.reverse:
+            x = x[:, ::-1]
+        self._mask = None
+        if train and self.dropout > 0:
+            self._mask = (rng.random((x.shape[0], 1, x.shape[2])) >= self.dropout) / (1.0 - self.dropout)
+            x = x * self._mask
+        B, T, _ = x.shape
+        xw = x @ p[self.w] + p[self.b]
+        R = p[self.r]
+        H = np.zeros((B, T + 1, U))
+        C = np.zeros((B, T + 1, U))
+        A = np.empty((B, T, 4 * U))
+        for t in range(T):
+            z = xw[:, t] + H[:, t] @ R
+            a = _sigmoid(z)
+            a[:, 2 * U:3 * U] = np.tanh(z[:, 2 * U:3 * U])
+            A[:, t] = a
+            C[:, t + 1] = a[:, U:2 * U] * C[:, t] + a[:, :U] * a[:, 2 * U:3 * U]
+            H[:, t + 1] = a[:, 3 * U:] * np.tanh(C[:, t + 1])
+        self._x, self._H, self._C, self._A = x, H, C, A
+        if self.seq:
+            out = H[:, 1:]
+            return out[:, ::-1] if self.reverse else out
+        return H[:, T]
+
+    def backward(self, p, g, dout):
+        U = self.units
+        x, H, C, A = self._x, self._H, self._C, self._A
+        B, T, D = x.shape
+        if self.seq:
+            dH = dout[:, ::-1] if self.reverse else dout
+        else:
+            dH = None
+        R = p[self.r]
+        D_act = A * (1.0 - A)
+        D_act[:, :, 2 * U:3 * U] = 1.0 - A[:, :, 2 * U:3 * U] ** 2
+        TC = np.tanh(C[:, 1:])
+        dZ = np.empty((B, T, 4 * U))
+        dh = np.zeros((B, U)) if dH is not None else dout.copy()
+        dc = np.zeros((B, U))
+        for t in range(T - 1, -1, -1):
+            if dH is not None:
+                dh = dh + dH[:, t]
+            a = A[:, t]
+            tc = TC[:, t]
+            dc = dc + dh * a[:, 3 * U:] * (1.0 - tc * tc)
+            da = np.empty((B, 4 * U))
+            da[:, :U] = dc * a[:, 2 * U:3 * U]
+            da[:, U:2 * U] = dc * C[:, t]
+            da[:, 2 * U:3 * U] = dc * a[:, :U]
+            da[:, 3 * U:] = dh * tc
+            dz = da * D_act[:, t]
+            dZ[:, t] = dz
+            dc = dc * a[:, U:2 * U]
+            dh = dz @ R.T
+        flat = dZ.reshape(-1, 4 * U)
+        g[self.r] += H[:, :T].reshape(-1, U).T @ flat
+        g[self.w] += x.reshape(-1, D).T @ flat
+        g[self.b] += flat.sum(0)
+        dx = dZ @ p[self.w].T
+        if self._mask is not None:
+            dx = dx * self._mask
+        return dx[:, ::-1] if self.reverse else dx
+
+
+class Bidirectional:
+    """A forward and a backward LSTM over the same input, outputs concatenated."""
+
+    def __init__(self, params, name, n_in, units, rng, return_sequences=False):
+        self.fw = LSTM(params, f"{name}/forward", n_in, units, rng, return_sequences)
+        self.bw = LSTM(params, f"{name}/backward", n_in, units, rng, return_sequences, reverse=True)
+        self.units = 2 * units
+
+    def forward(self, p, x, train, rng):
+        return np.concatenate([self.fw.forward(p, x, train, rng), self.bw.forward(p, x, train, rng)], axis=-1)
+
+    def backward(self, p, g, dout):
+        u = self.fw.units
+        return self.fw.backward(p, g, dout[..., :u]) + self.bw.backward(p, g, dout[..., u:])
+
+
+class GRU:
+    """GRU over (batch, time, features) returning the last state."""
+
+    def __init__(self, params, name, n_in, units, rng):
+        self.w, self.r = f"{name}/kernel", f"{name}/recurrent"
+        self.b, self.rb = f"{name}/bias", f"{name}/recurrent_bias"
+        params.setdefault(self.w, _glorot(rng, n_in, 3 * units))
+        params.setdefault(self.r, _orthogonal(rng, units, 3 * units))
+        params.setdefault(self.b, np.zeros(3 * units))
+        params.setdefault(self.rb, np.zeros(3 * units))
+        self.units = units
+
+    def forward(self, p, x, train, rng):
+        U = self.units
+        B, T, _ = x.shape
+        xw = x @ p[self.w] + p[self.b]
+        R, rb = p[self.r], p[self.rb]
+        H = np.zeros((B, T + 1, U))
+        Z = np.empty((B, T, 2 * U))
+        HH = np.empty((B, T, U))
+        NR = np.empty((B, T, U))
+        for t in range(T):
+            hu = H[:, t] @ R + rb
+            zr = _sigmoid(xw[:, t, :2 * U] + hu[:, :2 * U])
+            hh = np.tanh(xw[:, t, 2 * U:] + zr[:, U:] * hu[:, 2 * U:])
+            z = zr[:, :U]
+            H[:, t + 1] = z * H[:, t] + (1.0 - z) * hh
+            Z[:, t], HH[:, t], NR[:, t] = zr, hh, hu[:, 2 * U:]
+        self._x, self._H, self._Z, self._HH, self._NR = x, H, Z, HH, NR
+        return H[:, T]
+
+    def backward(self, p, g, dout):
+        U = self.units
+        x, H, Z, HH, NR = self._x, self._H, self._Z, self._HH, self._NR
+        B, T, D = x.shape
+        R = p[self.r]
+        dXW = np.empty((B, T, 3 * U))
+        dHU = np.empty((B, T, 3 * U))
+        dh = dout.copy()
+        for t in range(T - 1, -1, -1):
+            zr, hh, nr, hp = Z[:, t], HH[:, t], NR[:, t], H[:, t]
+            z, r = zr[:, :U], zr[:, U:]
+            dzr = np.empty((B, 2 * U))
+            dzr[:, :U] = dh * (hp - hh)
+            da = dh * (1.0 - z) * (1.0 - hh * hh)
+            dzr[:, U:] = da * nr
+            dzr *= zr * (1.0 - zr)
+            dXW[:, t, :2 * U] = dzr
+            dXW[:, t, 2 * U:] = da
+            dHU[:, t, :2 * U] = dzr
+            dHU[:, t, 2 * U:] = da * r
+            dh = dh * z + dHU[:, t] @ R.T
+        flat_hu = dHU.reshape(-1, 3 * U)
+        flat_xw = dXW.reshape(-1, 3 * U)
+        g[self.r] += H[:, :T].reshape(-1, U).T @ flat_hu
+        g[self.rb] += flat_hu.sum(0)
+        g[self.w] += x.reshape(-1, D).T @ flat_xw
+        g[self.b] += flat_xw.sum(0)
+        return dXW @ p[self.w].T
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """A named layer stack and its fitting settings.
+
+    ``layers`` items: ("lstm", units, return_sequences, dropout),
+    ("bilstm", units, return_sequences), ("gru", units), ("dense", units, activation).
+    """
+
+    name: str
+    layers: tuple
+    learning_rate: float = 0.001
+    epochs: int = 100
+    batch_size: int = 32
+    lookback: int = 168
+    extras: dict = field(default_factory=dict, hash=False, compare=False)
+
+
+class Network:
+    def __init__(self, arch: Architecture, params: dict | None = None, seed: int = 0):
+        rng = np.random.default_rng(seed)
+        self.p = {} if params is None else {k: np.array(v, dtype=np.float64) for k, v in params.items()}
+        self.layers = []
+        n_in = 1
+        for i, spec in enumerate(arch.layers):
+            kind, name = spec[0], f"{i}_{spec[0]}"
+            if kind == "lstm":
+                layer = LSTM(self.p, name, n_in, spec[1], rng, return_sequences=spec[2], dropout=spec[3])
+            elif kind == "bilstm":
+                layer = Bidirectional(self.p, name, n_in, spec[1], rng, return_sequences=spec[2])
+            elif kind == "gru":
+                layer = GRU(self.p, name, n_in, spec[1], rng)
+            elif kind == "dense":
+                layer = Dense(self.p, name, n_in, spec[1], spec[2], rng)
+            else:
+                raise ValueError(f"unknown layer {kind}")
+            self.layers.append(layer)
+            n_in = layer.units
+
+    def predict(self, x: np.ndarray, batch: int = 1024) -> np.ndarray:
+        """Outputs for windows ``x`` of shape (n, L), scaled units."""
+        out = [self._forward(x[i:i + batch, :, None], False, None)[:, 0] for i in range(0, len(x), batch)]
+        return np.concatenate(out) if out else np.zeros(0)
+
+    def _forward(self, x, train, rng):
+        for layer in self.layers:
+            x = layer.forward(self.p, x, train, rng)
+        return x
+
+    def _backward(self, dy):
+        g = {k: np.zeros_like(v) for k, v in self.p.items()}
+        for layer in reversed(self.layers):
+            dy = layer.backward(self.p, g, dy)
+        return g
+
+    def fit(self, x, y, x_val, y_val, epochs, batch_size, learning_rate, seed=0):
+        """Adam on mean squared error; returns [(epoch, train_loss, validation_loss)].
+
+        The train loss of an epoch is the mean of its batch losses, the
+        validation loss the mean squared error after the epoch (None without
+        validation windows).
+        """
+        rng = np.random.default_rng(seed)
+        b1, b2, eps = 0.9, 0.999, 1e-7
+        m = {k: np.zeros_like(v) for k, v in self.p.items()}
+        v = {k: np.zeros_like(v) for k, v in self.p.items()}
+        step, history = 0, []
+        n = len(x)
+        for epoch in range(1, epochs + 1):
+            order = rng.permutation(n)
+            losses = []
+            for s in range(0, n, batch_size):
+                idx = order[s:s + batch_size]
+                pred = self._forward(x[idx, :, None], True, rng)
+                err = pred - y[idx, None]
+                losses.append(float(np.mean(err * err)))
+                g = self._backward(2.0 * err / len(idx))
+                step += 1
+                lr = learning_rate * np.sqrt(1 - b2 ** step) / (1 - b1 ** step)
+                for k in self.p:
+                    m[k] = b1 * m[k] + (1 - b1) * g[k]
+                    v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
+                    self.p[k] -= lr * m[k] / (np.sqrt(v[k]) + eps)
+            val = None
+            if len(x_val):
+                e = self.predict(x_val) - y_val
+                val = float(np.mean(e * e))
+            history.append((epoch, float(np.mean(losses)) if losses else None, val))
+        return history
+
+    def to_bytes(self) -> bytes:
+        buf = io.BytesIO()
+        np.savez(buf, **self.p)
+        return buf.getvalue()
+
+    @staticmethod
+    def params_from_bytes(blob: bytes) -> dict:
+        with np.load(io.BytesIO(blob)) as z:
+            return {k: z[k] for k in z.files}
+
+
+def series_seed(series_id: str) -> int:
+    """A stable seed per series, so a retried task fits the same model."""
+    return zlib.crc32(str(series_id).encode("utf-8"))

@@ -1,0 +1,258 @@
+"""Per-series model fitting and scoring on Spark, and the model store layout.
+
+Every series is fitted independently, so the unit of work is one series:
+windows are grouped by ``series_id`` and each group is fitted in
+``applyInPandas`` with :mod:`wattgrid.operators.recurrent`. A series holds at
+most 48 windows a day, which bounds a group; the number of series sets the
+parallelism. Scoring pairs each series' windows with its stored weights in a
+``cogroup``, so weights are never broadcast: each travels to the one task that
+scores its series.
+
+Store layout (Parquet under one folder):
+
+- ``versions``: one row per series and model version (model_name, trained_at)
+  with lookback, scaler (centre, scale), weights as ``npz`` bytes, RMSE per
+  split and a JSON report.
+- ``loss_history``: one row per version, epoch and split.
+"""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wattgrid.operators.recurrent import Architecture, Network, series_seed
+from wattgrid.sinks.tables import table_exists
+
+# The three fitted architectures: layer stack, Adam rate, epochs, batch size and window length L.
+PRESETS = {
+    "lstm": Architecture(
+        "lstm", (("lstm", 336, True, 0.0), ("lstm", 48, False, 0.1), ("dense", 4, "sigmoid"), ("dense", 1, "linear")),
+        learning_rate=0.001, epochs=100, batch_size=32, lookback=336),
+    "bilstm": Architecture(
+        "bilstm", (("bilstm", 64, True), ("bilstm", 64, False), ("dense", 1, "linear")),
+        learning_rate=0.0001, epochs=100, batch_size=32, lookback=168),
+    "gru": Architecture(
+        "gru", (("gru", 64), ("dense", 1, "linear")),
+        learning_rate=0.001, epochs=10, batch_size=32, lookback=5),
+}
+
+FIT_SCHEMA = (
+    "series_id string, lookback int, centre double, scale double, weights binary, "
+    "train_rmse double, validation_rmse double, test_rmse double, test_rmse_scaled double, "
+    "n_train int, n_validation int, n_test int, "
+    "loss_epoch array<int>, loss_train array<double>, loss_validation array<double>")
+
+SCORE_SCHEMA = "series_id string, date date, period int, split string, actual double, predicted double"
+
+
+def _arrays(pdf: pd.DataFrame, centre: float, scale: float):
+    """Scaled features (n, L) and labels of the windows in ``pdf`` in time order."""
+    if pdf.empty:
+        return np.zeros((0, 1)), np.zeros(0)
+    x = (np.stack(pdf["features"].to_numpy()).astype(np.float64) - centre) / scale
+    y = (pdf["label"].to_numpy(dtype=np.float64) - centre) / scale
+    return x, y
+
+
+def _rmse(pred, label):
+    return float(np.sqrt(np.mean((pred - label) ** 2))) if len(label) else None
+
+
+def fit_series(arch: Architecture, epochs: int | None = None):
+    """The grouped function: fit one series' windows and report its errors.
+
+    Input columns: series_id, split (train / validation / test), date, period,
+    features (unscaled), label, centre, scale. A series with no train or no
+    test window returns no row.
+    """
+    n_epochs = arch.epochs if epochs is None else epochs
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["date", "period"], kind="stable")
+        sid = pdf["series_id"].iloc[0]
+        centre, scale = float(pdf["centre"].iloc[0]), float(pdf["scale"].iloc[0])
+        parts = {s: _arrays(pdf[pdf["split"] == s], centre, scale) for s in ("train", "validation", "test")}
+        (xt, yt), (xv, yv), (xs, ys) = parts["train"], parts["validation"], parts["test"]
+        if len(yt) == 0 or len(ys) == 0:
+            return pd.DataFrame(columns=[f.split()[0] for f in FIT_SCHEMA.split(", ")])
+        net = Network(arch, seed=series_seed(sid))
+        hist = net.fit(xt, yt, xv, yv, n_epochs, arch.batch_size, arch.learning_rate, seed=series_seed(sid))
+        rmse = {}
+        for s, (x, y) in parts.items():
+            pred = net.predict(x)
+            rmse[s] = _rmse(pred * scale + centre, y * scale + centre)
+        return pd.DataFrame([{
+            "series_id": sid, "lookback": int(xt.shape[1]), "centre": centre, "scale": scale,
+            "weights": net.to_bytes(), "train_rmse": rmse["train"], "validation_rmse": rmse["validation"],
+            "test_rmse": rmse["test"], "test_rmse_scaled": _rmse(net.predict(xs), ys),
+            "n_train": len(yt), "n_validation": len(yv), "n_test": len(ys),
+            "loss_epoch": [h[0] for h in hist], "loss_train": [h[1] for h in hist],
+            "loss_validation": [h[2] for h in hist]}])
+
+    return fit
+
+
+@contextmanager
+def planned_partitions(spark: SparkSession):
+    """Run the enclosed actions with shuffle partitions kept as planned.
+
+    Fitting and scoring are heavy in compute but small in bytes, so adaptive
+    execution would merge the series' groups into a few partitions and leave
+    cores idle. Inside this block every shuffle keeps the session's partition
+    count, so series spread over all cores.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def fit_models(windows: DataFrame, scaler: DataFrame, arch: Architecture, epochs: int | None = None) -> DataFrame:
+    """One fitted model per series from its split windows and its scaler parameters.
+
+    ``scaler`` holds one row per series, so the join keeps the windows'
+    partitioning by series and the fit runs where the windows already are.
+    Execute the result inside :func:`planned_partitions`.
+    """
+    w = windows.join(scaler.select("series_id", "centre", "scale"), "series_id")
+    return w.groupBy("series_id").applyInPandas(fit_series(arch, epochs), FIT_SCHEMA)
+
+
+def score_series(arch_by_name: dict[str, Architecture]):
+    """The cogrouped function: predictions of one series' windows with its stored model."""
+    def score(windows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if windows.empty or model.empty:
+            return pd.DataFrame(columns=["series_id", "date", "period", "split", "actual", "predicted"])
+        m = model.iloc[0]
+        centre, scale = float(m["centre"]), float(m["scale"])
+        net = Network(arch_by_name[m["model_name"]], params=Network.params_from_bytes(m["weights"]))
+        x, _ = _arrays(windows, centre, scale)
+        pred = net.predict(x) * scale + centre
+        return pd.DataFrame({"series_id": windows["series_id"].to_numpy(), "date": windows["date"].to_numpy(),
+                             "period": windows["period"].to_numpy(), "split": windows["split"].to_numpy(),
+                             "actual": windows["label"].to_numpy(dtype=np.float64), "predicted": pred})
+
+    return score
+
+
+def score_models(windows: DataFrame, models: DataFrame) -> DataFrame:
+    """Actual and predicted value of every window with its series' model (one model row per series)."""
+    m = models.select("series_id", "model_name", "centre", "scale", "weights")
+    w = windows.select("series_id", "date", "period", "split", "features", "label")
+    out = (w.groupBy("series_id").cogroup(m.groupBy("series_id")).applyInPandas(score_series(PRESETS), SCORE_SCHEMA))
+    return out.withColumn("error", F.col("actual") - F.col("predicted"))
+
+
+def retrain_series(arch_by_name: dict[str, Architecture], epochs: int | None = None):
+    """The cogrouped function of warm-start retraining: score, train on from the weights, score again."""
+    cols = ["series_id", "model_name", "lookback", "centre", "scale", "weights", "old_test_rmse",
+            "new_test_rmse", "n_train", "n_test"]
+
+    def retrain(windows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if windows.empty or model.empty:
+            return pd.DataFrame(columns=cols)
+        windows = windows.sort_values(["date", "period"], kind="stable")
+        m = model.iloc[0]
+        arch = arch_by_name[m["model_name"]]
+        sid = windows["series_id"].iloc[0]
+        centre, scale = float(windows["centre"].iloc[0]), float(windows["scale"].iloc[0])
+        parts = {s: _arrays(windows[windows["split"] == s], centre, scale) for s in ("train", "validation", "test")}
+        (xt, yt), (xv, yv), (xs, ys) = parts["train"], parts["validation"], parts["test"]
+        if len(yt) == 0 or len(ys) == 0:
+            return pd.DataFrame(columns=cols)
+        net = Network(arch, params=Network.params_from_bytes(m["weights"]))
+        old = _rmse(net.predict(xs) * scale + centre, ys * scale + centre)
+        net.fit(xt, yt, xv, yv, arch.epochs if epochs is None else epochs, arch.batch_size,
+                arch.learning_rate, seed=series_seed(sid))
+        new = _rmse(net.predict(xs) * scale + centre, ys * scale + centre)
+        return pd.DataFrame([{"series_id": sid, "model_name": m["model_name"], "lookback": int(xt.shape[1]),
+                              "centre": centre, "scale": scale, "weights": net.to_bytes(),
+                              "old_test_rmse": old, "new_test_rmse": new, "n_train": len(yt), "n_test": len(ys)}])
+
+    return retrain
+
+
+RETRAIN_SCHEMA = ("series_id string, model_name string, lookback int, centre double, scale double, "
+                  "weights binary, old_test_rmse double, new_test_rmse double, n_train int, n_test int")
+
+
+def retrain_models(windows: DataFrame, scaler: DataFrame, models: DataFrame, epochs: int | None = None) -> DataFrame:
+    """Warm-start retraining of each series' model; both test errors in original units."""
+    w = windows.join(scaler.select("series_id", "centre", "scale"), "series_id")
+    m = models.select("series_id", "model_name", "weights")
+    return (w.groupBy("series_id").cogroup(m.groupBy("series_id"))
+            .applyInPandas(retrain_series(PRESETS, epochs), RETRAIN_SCHEMA))
+
+
+def predict_next(models: DataFrame, samples: DataFrame) -> DataFrame:
+    """Model output in original units for one unlabelled window per series.
+
+    ``samples`` holds series_id, target_date, target_period and ``features``
+    (oldest first, at least the model's lookback long); the model reads the
+    last ``lookback`` values.
+    """
+    def run(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or model.empty:
+            return pd.DataFrame(columns=["series_id", "date", "period", "predicted_net"])
+        m = model.iloc[0]
+        L = int(m["lookback"])
+        net = Network(PRESETS[m["model_name"]], params=Network.params_from_bytes(m["weights"]))
+        x = (np.asarray(pdf["features"].iloc[0], dtype=np.float64)[-L:] - m["centre"]) / m["scale"]
+        pred = float(net.predict(x[None, :])[0]) * m["scale"] + m["centre"]
+        return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], "date": pdf["target_date"].iloc[0],
+                              "period": int(pdf["target_period"].iloc[0]), "predicted_net": pred}])
+
+    m = models.select("series_id", "model_name", "lookback", "centre", "scale", "weights")
+    s = samples.select("series_id", "target_date", "target_period", "features")
+    return (s.groupBy("series_id").cogroup(m.groupBy("series_id"))
+            .applyInPandas(run, "series_id string, date date, period int, predicted_net double"))
+
+
+def windows_within_splits(rows: DataFrame, lookback: int) -> DataFrame:
+    """Windows cut inside each split: the ``lookback`` preceding values of the same split, label the row."""
+    w = Window.partitionBy("series_id", "split").orderBy("date", "period")
+    feats = F.collect_list("value").over(w.rowsBetween(-lookback, -1))
+    return (rows.withColumn("_srn", F.row_number().over(w)).withColumn("features", feats)
+            .where(F.col("_srn") > lookback)
+            .select("series_id", "split", "date", "period", "features", F.col("value").alias("label")))
+
+
+# ---------------------------------------------------------------- store
+
+def versions_path(store: str) -> str:
+    return f"{store.rstrip('/')}/versions"
+
+
+def loss_path(store: str) -> str:
+    return f"{store.rstrip('/')}/loss_history"
+
+
+def stored_versions(spark: SparkSession, store: str) -> DataFrame | None:
+    path = versions_path(store)
+    return spark.read.parquet(path) if table_exists(spark, path) else None
+
+
+def newest_versions(versions: DataFrame, model_name: str | None = None) -> DataFrame:
+    """The newest stored version of each series (of one model name when given)."""
+    v = versions if model_name is None else versions.where(F.col("model_name") == model_name)
+    w = Window.partitionBy("series_id").orderBy(F.col("trained_at").desc(), F.col("version_id").desc())
+    return v.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+
+
+def report_json(arch: Architecture, weeks=None, days=None, periods=None):
+    """The training report column: timestamp, window settings and RMSE."""
+    data = F.struct(F.col("lookback"), F.lit(weeks).cast("double").alias("weeks"),
+                    F.lit(days).cast("int").alias("days"), F.lit(periods).cast("int").alias("periods"),
+                    F.lit(arch.epochs).alias("epochs"), F.lit(arch.batch_size).alias("batch_size"),
+                    F.lit(arch.learning_rate).alias("learning_rate"))
+    rmse = F.struct(F.col("train_rmse").alias("train"), F.col("test_rmse").alias("test"))
+    return F.to_json(F.struct(F.date_format("trained_at", "yyyyMMdd_HHmm").alias("timestamp"),
+                              data.alias("data"), rmse.alias("RMSE")))

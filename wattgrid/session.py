@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # one BLAS thread per task: tasks already fill the cores
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
         .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
