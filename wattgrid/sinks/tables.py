@@ -25,7 +25,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet, partitioned by the given columns (usually date)."""
+    """Write ``df`` as Parquet, partitioned by the given columns (usually date).
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    task writes few folders; adaptive execution splits a large folder's rows
+    into files of the advisory size and merges small ones, instead of every
+    task writing a small file into every folder.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
