@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.slots import slot_date, slot_index, slot_period
 from wattgrid.operators import market as mk
+from wattgrid.session import work_dir
 from wattgrid.sinks.tables import export_lines, job_dir, upsert_counts, write_table
 from wattgrid.sources import market_xml as mx
 from wattgrid.sources.tables import read_table
@@ -19,8 +20,8 @@ log = logging.getLogger(__name__)
 class MarketReports:
     """Parsed reports of one set of landed responses, shared by the jobs below."""
 
-    def __init__(self, raw: DataFrame):
-        self.unwrapped = mx.unwrap(raw)
+    def __init__(self, raw: DataFrame | None = None, unwrapped: DataFrame | None = None):
+        self.unwrapped = unwrapped if unwrapped is not None else mx.unwrap(raw)
         self.prices = mx.price_reports(self.unwrapped)
         self.catalogue = mx.run_catalogue(self.unwrapped)
         self.energy = mx.energy_results(self.unwrapped)
@@ -30,6 +31,16 @@ class MarketReports:
     def load(cls, spark: SparkSession, base_dir: str) -> "MarketReports":
         return cls(read_table(spark, base_dir, "market_raw"))
 
+    @classmethod
+    def load_once(cls, spark: SparkSession, base_dir: str) -> "MarketReports":
+        """As :meth:`load`, with the unwrapped responses checkpointed to the shared work folder.
+
+        For jobs that read several report types: each branch then reads the
+        checkpoint instead of unwrapping every response again.
+        """
+        work_dir(spark)
+        return cls(unwrapped=mx.unwrap(read_table(spark, base_dir, "market_raw")).checkpoint())
+
     def runs(self) -> DataFrame:
         return mk.selected_runs(self.unwrapped, self.catalogue)
 
@@ -82,12 +93,12 @@ def ancillary_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selected_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clearing run feeding the stored tables, per issue slot, run type and scenario."""
-    return MarketReports.load(spark, base_dir).runs()
+    return MarketReports.load_once(spark, base_dir).runs()
 
 
 def dispatch_ancillary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ancillary requirement and shortfall columns per run and target slot."""
-    return MarketReports.load(spark, base_dir).run_ancillary().drop("_services", "market_id")
+    return MarketReports.load_once(spark, base_dir).run_ancillary().drop("_services", "market_id")
 
 
 def horizon_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,26 +113,38 @@ def provisional_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dispatch_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full dispatch record of every slot."""
-    return MarketReports.load(spark, base_dir).dispatch_records()
+    return MarketReports.load_once(spark, base_dir).dispatch_records()
 
 
 def lookahead_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Look-ahead rows of every issue slot and scenario."""
-    return MarketReports.load(spark, base_dir).lookahead_records()
+    return MarketReports.load_once(spark, base_dir).lookahead_records()
 
 
 def missing_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slots between each market's first and last issue slot without a full record."""
-    r = MarketReports.load(spark, base_dir)
+    r = MarketReports.load_once(spark, base_dir)
     return mk.missing_dispatch(r.expected(), r.dispatch_records())
 
 
 def lookahead_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each issue slot and scenario has exactly twelve look-ahead rows."""
-    r = MarketReports.load(spark, base_dir)
+    r = MarketReports.load_once(spark, base_dir)
     return mk.lookahead_completeness(r.expected(), r.lookahead_records())
 
 
+def staged_reports(spark: SparkSession, base_dir: str, folder: str) -> MarketReports:
+    """Unwrap the landed responses once, store them, and parse every report from the stored copy.
+
+    Unwrapping (two rounds of XML unescaping and a parse check) is the costly
+    step; storing its result cuts the lineage, so the report tables and the
+    run selection that follow read it instead of unwrapping again.
+    """
+    path = f"{folder}/reports/landings"
+    write_table(mx.unwrap(read_table(spark, base_dir, "market_raw")), path)
+    return MarketReports(unwrapped=spark.read.parquet(path))
+
+
 def _store_reports(r: MarketReports, folder: str) -> None:
     write_table(mx.report_faults(r.unwrapped), f"{folder}/quarantine")
     for name, df in (("prices", r.prices), ("catalogue", r.catalogue), ("energy", r.energy),
@@ -140,7 +163,7 @@ def ingest_dispatch(spark: SparkSession, base_dir: str, out_dir: str | None = No
     from wattgrid.sinks.tables import merge_columns, merge_rows
 
     folder = job_dir(spark, "dispatch", out_dir)
-    r = MarketReports.load(spark, base_dir)
+    r = staged_reports(spark, base_dir, folder)
     _store_reports(r, folder)
     stored = MarketReports.__new__(MarketReports)
     stored.unwrapped = r.unwrapped
@@ -169,7 +192,7 @@ def ingest_lookahead(spark: SparkSession, base_dir: str, out_dir: str | None = N
     are upserted whole on the five-column key, the later landing winning.
     """
     folder = job_dir(spark, "lookahead", out_dir)
-    r = MarketReports.load(spark, base_dir)
+    r = staged_reports(spark, base_dir, folder)
     _store_reports(r, folder)
     rows = r.lookahead_records()
     unmatched = _unmatched_targets(r)
@@ -203,19 +226,19 @@ def _dispatch_days(table: DataFrame) -> DataFrame:
 
 def incomplete_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days of the dispatch table whose row count is not 48, absent days included."""
-    d = _dispatch_days(MarketReports.load(spark, base_dir).dispatch_table())
+    d = _dispatch_days(MarketReports.load_once(spark, base_dir).dispatch_table())
     return d.where(F.col("row_count") != 48).select("market_id", "date", "row_count")
 
 
 def provisional_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days of the dispatch table holding provisional rows (NULL counterfactual price)."""
-    d = _dispatch_days(MarketReports.load(spark, base_dir).dispatch_table())
+    d = _dispatch_days(MarketReports.load_once(spark, base_dir).dispatch_table())
     return d.where(F.col("provisional_rows") > 0).select("market_id", "date", "provisional_rows")
 
 
 def repair_dates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole audit job: the market days that need repair, written one date per line per market."""
-    d = _dispatch_days(MarketReports.load(spark, base_dir).dispatch_table())
+    d = _dispatch_days(MarketReports.load_once(spark, base_dir).dispatch_table())
     inc, prov = F.col("row_count") != 48, F.col("provisional_rows") > 0
     reason = F.when(inc & prov, "both").when(inc, "incomplete").otherwise("provisional")
     out = d.where(inc | prov).select("market_id", F.col("date").alias("repair_date"), reason.alias("reason"))
@@ -236,7 +259,7 @@ BACKFILL_DAYS_BACK = (11, 10, 7, 6, 5, 4, 3, 2, 1)
 def backfill_worklist(spark: SparkSession, base_dir: str, budget: int = 5,
                       days_back=BACKFILL_DAYS_BACK) -> DataFrame:
     """Up to ``budget`` recent slots to re-fetch per market, with a flag per dataset."""
-    r = MarketReports.load(spark, base_dir)
+    r = MarketReports.load_once(spark, base_dir)
     asof = r.unwrapped.groupBy("market_id").agg(F.max(slot_index("issue_date", "issue_period")).alias("_a"))
     offsets = [(1, 1), (2, 2)] + [(3 + i, 48 * d) for i, d in enumerate(days_back)]
     cand = asof.select("market_id", "_a", F.explode(F.array(*[
