@@ -106,3 +106,26 @@ def test_market_stream_equals_batch(spark, small_dir, tmp_path):
 def test_landing_split_keeps_every_row(odd_dir, tmp_path, table):
     parts = _land(f"{odd_dir}/{table}.parquet", str(tmp_path / "split"))
     assert sum(pq.read_metadata(p).num_rows for p in parts) == pq.read_metadata(f"{odd_dir}/{table}.parquet").num_rows
+
+
+def test_forecast_stream_ends_with_batch_forecast(spark, small_dir, tmp_path):
+    from wattgrid.plans import forecasting as fc
+    from wattgrid.plans.demand import _contracts
+
+    store = str(tmp_path / "models")
+    _, newest = fc.models_for(spark, small_dir, store, "gru")
+    newest = newest.select("series_id", "model_name", "lookback", "centre", "scale", "weights")
+    cp, hol = _contracts(spark, small_dir)
+    landing, land_last = _staged(tmp_path, f"{small_dir}/zone_demand.parquet", "forecast")
+    out = str(tmp_path / "forecast")
+    first = jobs.stream_forecast(spark, landing, out, newest, cp, hol).toPandas()
+    assert len(first) > 0 and np.isfinite(first["predicted_demand"]).all()
+    land_last()
+    issued = jobs.stream_forecast(spark, landing, out, newest, cp, hol).toPandas()
+    assert issued["batch"].nunique() == 3
+    np.testing.assert_allclose(issued["predicted_demand"] - issued["tcq"], issued["predicted_net"], rtol=1e-12)
+    key = ["series_id", "date", "period"]
+    last = issued[issued["batch"] == issued["batch"].max()].drop(columns="batch").sort_values(key)
+    batch = fc.forecast_next_period(spark, small_dir, store).toPandas().sort_values(key)
+    pd.testing.assert_frame_equal(last.reset_index(drop=True), batch.reset_index(drop=True),
+                                  check_dtype=False, rtol=1e-9)
