@@ -10,6 +10,7 @@ from wattgrid.operators import statistics as st
 from wattgrid.operators import windows as win
 from wattgrid.plans.demand import net_series
 from wattgrid.functions.slots import slot_index
+from wattgrid.session import work_dir
 
 
 def describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,8 +81,13 @@ def stationarity_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def demand_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole analysis job: one diagnostic row per net-demand series."""
-    s = net_series(spark, base_dir)
+    """Whole analysis job: one diagnostic row per net-demand series.
+
+    The series feeds five branches, so it is checkpointed once to the shared
+    work folder instead of re-reducing the raw readings in each branch.
+    """
+    work_dir(spark)
+    s = net_series(spark, base_dir).checkpoint()
     desc = st.describe_series(s).select("series_id", "count", "mean", "std", "q50")
     acf = ts.autocorrelation(s)
     best = ts.best_lookback(acf, 10)
