@@ -39,3 +39,86 @@ def test_seasonal_decompose(spark, small_dir, odd_dir, which):
                 np.testing.assert_allclose(part[name].to_numpy(dtype=float), exp, rtol=1e-9, atol=1e-9,
                                            equal_nan=True, err_msg=f"{sid} {m} {name}")
     assert len(got) == expected_rows
+
+
+def _adf(x):
+    """(used_lag, t-ratio of the lagged level) with AIC lag choice on a common sample."""
+    n = len(x)
+    max_lag = int(np.ceil(12 * (n / 100) ** 0.25))
+    dy = np.diff(x)
+
+    def design(p, first):
+        t = np.arange(first, n)  # regress dy[t-1] (x_t - x_{t-1}) for these t
+        cols = [np.ones(len(t)), x[t - 1]] + [dy[t - 1 - j] for j in range(1, p + 1)]
+        return np.column_stack(cols), dy[t - 1]
+
+    def fit(X, y):
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        resid = y - X @ beta
+        return beta, float(resid @ resid)
+
+    best = None
+    for p in range(max_lag + 1):
+        X, y = design(p, max_lag + 1)
+        _, ssr = fit(X, y)
+        N, k = X.shape
+        aic = N * (np.log(2 * np.pi) + np.log(ssr / N) + 1) + 2 * k
+        if best is None or aic < best[1]:
+            best = (p, aic)
+    p = best[0]
+    X, y = design(p, p + 1)
+    beta, ssr = fit(X, y)
+    s2 = ssr / (X.shape[0] - X.shape[1])
+    se = np.sqrt(s2 * np.linalg.inv(X.T @ X)[1, 1])
+    return p, beta[1] / se
+
+
+def _k2(x):
+    n = len(x)
+    d = x - x.mean()
+    m2, m3, m4 = (d ** 2).mean(), (d ** 3).mean(), (d ** 4).mean()
+    g1, g2 = m3 / m2 ** 1.5, m4 / m2 ** 2
+    y = g1 * np.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
+    w2 = -1 + np.sqrt(2 * (beta2 - 1))
+    delta, alpha = 1 / np.sqrt(0.5 * np.log(w2)), np.sqrt(2.0 / (w2 - 1))
+    zs = delta * np.log(y / alpha + np.sqrt((y / alpha) ** 2 + 1))
+    e = 3.0 * (n - 1) / (n + 1)
+    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1.0) ** 2 * (n + 3) * (n + 5))
+    xk = (g2 - e) / np.sqrt(var)
+    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * np.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + np.sqrt(1 + 4.0 / sb1 ** 2))
+    denom = 1 + xk * np.sqrt(2 / (a - 4.0))
+    term2 = np.sign(denom) * np.abs((1 - 2.0 / a) / denom) ** (1 / 3.0)
+    zk = (1 - 2 / (9.0 * a) - term2) / np.sqrt(2 / (9.0 * a))
+    return zs, zk
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stationarity_statistic_and_lag(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    series = demand.net_series(spark, base).toPandas().sort_values(["series_id", "date", "period"])
+    got = analysis.stationarity_test(spark, base).toPandas().set_index("series_id")
+    for sid, g in series.groupby("series_id"):
+        x = g["value"].to_numpy(dtype=float)
+        lag, stat = _adf(x)
+        assert got.loc[sid, "used_lag"] == lag, sid
+        assert np.isclose(got.loc[sid, "statistic"], stat, rtol=1e-6), sid
+        assert got.loc[sid, "stationary"] == (got.loc[sid, "p_value"] <= 0.05)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_normality_statistics(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    series = demand.net_series(spark, base).toPandas()
+    got = analysis.normality_test(spark, base).toPandas().set_index("series_id")
+    for sid, g in series.groupby("series_id"):
+        x = g["value"].to_numpy(dtype=float)
+        if len(x) < 20 or np.all(x == x[0]):
+            assert np.isnan(got.loc[sid, "statistic"]) or got.loc[sid, "statistic"] is None
+            continue
+        zs, zk = _k2(x)
+        np.testing.assert_allclose([got.loc[sid, "z_skew"], got.loc[sid, "z_kurt"]], [zs, zk], rtol=1e-7)
+        k2 = zs ** 2 + zk ** 2
+        assert np.isclose(got.loc[sid, "p_value"], np.exp(-k2 / 2), rtol=1e-7)
+        assert got.loc[sid, "gaussian"] == (np.exp(-k2 / 2) > 0.05)
