@@ -122,3 +122,45 @@ def test_normality_statistics(spark, small_dir, odd_dir, which):
         k2 = zs ** 2 + zk ** 2
         assert np.isclose(got.loc[sid, "p_value"], np.exp(-k2 / 2), rtol=1e-7)
         assert got.loc[sid, "gaussian"] == (np.exp(-k2 / 2) > 0.05)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_kernel_density(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    series = demand.net_series(spark, base).toPandas()
+    got = analysis.kernel_density(spark, base).toPandas()
+    count = 0
+    for sid, g in series.groupby("series_id"):
+        x = g["value"].to_numpy(dtype=float)
+        if len(x) < 2 or np.all(x == x[0]):
+            continue
+        q25, q50, q75 = np.percentile(x, [25, 50, 75])
+        iqr = (q75 - q25) or 1.0
+        for variant, v in (("raw", x), ("robust", (x - q50) / iqr)):
+            h = v.std(ddof=1) * len(v) ** (-0.2)
+            grid = np.linspace(v.min() - 3 * h, v.max() + 3 * h, 200)
+            dens = np.exp(-((grid[:, None] - v[None, :]) / h) ** 2 / 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+            part = got[(got.series_id == sid) & (got.variant == variant)].sort_values("point")
+            assert part["point"].tolist() == list(range(1, 201))
+            np.testing.assert_allclose(part["x"].to_numpy(dtype=float), grid, rtol=1e-9, atol=1e-9)
+            np.testing.assert_allclose(part["density"].to_numpy(dtype=float), dens, rtol=1e-7, atol=1e-15)
+            count += 200
+    assert len(got) == count
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_qq_points(spark, small_dir, odd_dir, which):
+    from statistics import NormalDist
+
+    base = small_dir if which == "small" else odd_dir
+    series = demand.net_series(spark, base).toPandas()
+    got = analysis.qq_points(spark, base).toPandas()
+    assert len(got) == len(series)
+    for sid, g in series.groupby("series_id"):
+        x = np.sort(g["value"].to_numpy(dtype=float))
+        n = len(x)
+        part = got[got.series_id == sid].sort_values("rank")
+        assert part["rank"].tolist() == list(range(1, n + 1))
+        np.testing.assert_array_equal(part["sample"].to_numpy(dtype=float), x)
+        theory = [NormalDist().inv_cdf(i / (n + 1)) for i in range(1, n + 1)]
+        np.testing.assert_allclose(part["theoretical"].to_numpy(dtype=float), theory, rtol=1e-8, atol=1e-10)
