@@ -31,3 +31,46 @@ def test_incomplete_and_provisional_days(spark, base, tmp_path):
     got_provisional = {(r.market_id, r.date): r.provisional_rows for r in market.provisional_days(spark, base).collect()}
     assert got_incomplete == incomplete
     assert got_provisional == provisional
+
+
+def test_repair_dates(spark, base, tmp_path):
+    table = market.ingest_dispatch(spark, base, out_dir=str(tmp_path / "dispatch")).toPandas()
+    incomplete = {(r.market_id, r.date) for r in market.incomplete_days(spark, base).collect()}
+    provisional = {(r.market_id, r.date) for r in table.itertuples() if r.cusep is None or r.cusep != r.cusep}
+    exp = {}
+    for key in incomplete | provisional:
+        exp[key] = "both" if key in incomplete and key in provisional else (
+            "incomplete" if key in incomplete else "provisional")
+    got = {(r.market_id, r.repair_date): r.reason
+           for r in market.repair_dates(spark, base, out_dir=str(tmp_path / "repair")).collect()}
+    assert got == exp
+
+
+def test_backfill_worklist(spark, base):
+    raw = spark.read.parquet(f"{base}/market_raw.parquet").select("market_id", "issue_date", "issue_period").collect()
+    as_of = {}
+    for r in raw:
+        as_of[r.market_id] = max(as_of.get(r.market_id, (r.issue_date, r.issue_period)), (r.issue_date, r.issue_period))
+    full = {(r.market_id, r.date, r.period) for r in market.dispatch_records(spark, base).collect()}
+    lar = {}
+    for r in market.lookahead_records(spark, base).select("market_id", "date", "period", "load_scenario").collect():
+        k = (r.market_id, r.date, r.period, r.load_scenario)
+        lar[k] = lar.get(k, 0) + 1
+
+    def shift(d, p, k):
+        i = (d.toordinal() * 48 + p - 1) + k
+        return dt.date.fromordinal(i // 48), i % 48 + 1
+
+    exp = {}
+    for mid, (d, p) in as_of.items():
+        cands = [shift(d, p, -1), shift(d, p, -2)] + [(d - dt.timedelta(days=k), p) for k in (11, 10, 7, 6, 5, 4, 3, 2, 1)]
+        kept = []
+        for prio, (cd, cp) in enumerate(cands, start=1):
+            flags = ((mid, cd, cp) not in full, *[lar.get((mid, cd, cp, s), 0) != 12 for s in "HML"])
+            if any(flags):
+                kept.append((prio, cd, cp, *flags))
+        for prio, cd, cp, *flags in kept[:5]:
+            exp[(mid, prio)] = (cd, cp, *flags)
+    got = {(r.market_id, r.priority): (r.date, r.period, r.need_dispatch, r.need_lar_h, r.need_lar_m, r.need_lar_l)
+           for r in market.backfill_worklist(spark, base).collect()}
+    assert got == exp
