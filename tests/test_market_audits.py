@@ -74,3 +74,33 @@ def test_backfill_worklist(spark, base):
     got = {(r.market_id, r.priority): (r.date, r.period, r.need_dispatch, r.need_lar_h, r.need_lar_m, r.need_lar_l)
            for r in market.backfill_worklist(spark, base).collect()}
     assert got == exp
+
+
+def _expected_slots(spark, base):
+    raw = spark.read.parquet(f"{base}/market_raw.parquet").select("market_id", "issue_date", "issue_period").collect()
+    bounds = {}
+    for r in raw:
+        i = r.issue_date.toordinal() * 48 + r.issue_period - 1
+        lo, hi = bounds.get(r.market_id, (i, i))
+        bounds[r.market_id] = (min(lo, i), max(hi, i))
+    return {(m, dt.date.fromordinal(i // 48), i % 48 + 1)
+            for m, (lo, hi) in bounds.items() for i in range(lo, hi + 1)}
+
+
+def test_missing_dispatch(spark, base):
+    full = {(r.market_id, r.date, r.period) for r in market.dispatch_records(spark, base).collect()}
+    exp = _expected_slots(spark, base) - full
+    got = {(r.market_id, r.date, r.period) for r in market.missing_dispatch(spark, base).collect()}
+    assert got == exp
+
+
+def test_lookahead_completeness(spark, base):
+    counts = {}
+    for r in market.lookahead_records(spark, base).select("market_id", "date", "period", "load_scenario").collect():
+        k = (r.market_id, r.date, r.period, r.load_scenario)
+        counts[k] = counts.get(k, 0) + 1
+    exp = {(m, d, p, s): (counts.get((m, d, p, s), 0), counts.get((m, d, p, s), 0) == 12)
+           for (m, d, p) in _expected_slots(spark, base) for s in "HML"}
+    got = {(r.market_id, r.date, r.period, r.load_scenario): (r.row_count, r.complete)
+           for r in market.lookahead_completeness(spark, base).collect()}
+    assert got == exp
