@@ -25,24 +25,26 @@ def encoded_texts(column: pa.Array) -> Iterator[bytes | None]:
     return (value.as_py() for value in column.cast(pa.binary()))
 
 
-def add_text_columns(docs: DataFrame, compute: Callable[[Iterable[bytes | None]], dict[str, list]],
-                     added: str) -> DataFrame:
+def add_text_columns(docs: DataFrame, compute: Callable[..., dict[str, list]], added: str,
+                     key: str | None = None, rows: int = ROWS_AT_ONCE) -> DataFrame:
     """``docs`` with its ``text`` replaced by columns computed from it.
 
-    ``compute`` gets the texts of up to ``ROWS_AT_ONCE`` rows and returns a list
-    or array for every column that the DDL string ``added`` declares.
+    ``compute`` gets the texts of up to ``rows`` rows and returns a list or array for every
+    column that the DDL string ``added`` declares. If ``key`` names a number column without
+    nulls, ``compute`` gets its values as well, and it is replaced too.
     """
     new = T.StructType.fromDDL(added)
-    rest = [f for f in docs.schema.fields if f.name != "text"]
+    rest = [f for f in docs.schema.fields if f.name not in ("text", key)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(new)
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                found = compute(encoded_texts(batch.column("text")))
+            for at in range(0, whole.num_rows, rows):
+                batch = whole.slice(at, rows)
+                keys = [batch.column(key).to_numpy()] if key else []
+                found = compute(encoded_texts(batch.column("text")), *keys)
                 arrays = [batch.column(f.name) for f in rest]
                 arrays += [pa.array(found[f.name], type=f.type) for f in types]
                 yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in rest] + types.names)

@@ -55,14 +55,24 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Hash of every span ``raw[start:end]``; equal bytes give equal hashes wherever they stand."""
-    power, inverse = _power_tables(len(raw) + 1)
+def running_sums(raw: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Sums over the bytes before each place, from which ``hash_spans`` gets any span's hash."""
+    power, _ = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(table[raw] * power[:len(raw)], out=sums[1:])
+    return sums
+
+
+def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every span ``start:end``; equal bytes give equal hashes wherever they stand."""
+    _, inverse = _power_tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return hash_spans(running_sums(raw, table), starts, ends)
+
+
 def find_words(text: bytes | None, word_bytes: np.ndarray = NOT_SPACE, table: np.ndarray = FOLDED) -> Words:
     """Every word of ``text`` in order, with its byte span; no text has no words."""
     text = text or b""
