@@ -11,14 +11,15 @@ so the driver holds little for any input; every document is scored over its whol
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm.texts import add_text_columns, fold, read_documents
+from wattgrid.llm.texts import add_text_columns, encoded_texts, fold, read_documents
 from wattgrid.llm.words import LETTER_OR_DIGIT, find_words
 
 SAMPLE_ROWS = 20_000
@@ -149,6 +150,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                             "score double, predicted int, offending array<string>")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` isn't predicted toxic."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [score_text(model, text)[0] for text in encoded_texts(batch.column("text"))]
+            yield batch.filter(pa.array([score < TOXIC_FROM for score in scores], type=pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every landed document; a fixed quarter of the labels is held out of training."""
     docs = read_documents(spark, sf_dir)
