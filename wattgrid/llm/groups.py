@@ -1,7 +1,7 @@
 """Groups of similar items from shared keys, without listing all pairs within a key.
 
-Items that share a key are candidates. In the first rounds each key compares its items with
-one of them only, so a key with any number of items costs one comparison each. The links
+Items that share a key are candidates. First each key compares its items with a few of them
+only, its hubs, so a key with any number of items costs a few comparisons each. The links
 found join items into groups, and a key whose items are all in one group is done. What is
 then still apart is compared pair by pair between groups, so no candidate link is lost.
 """
@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.llm.texts import stored
 
-HUB_ROUNDS = 3
+#: Each of these numbers puts hashes in another order, whose first item in a key is a hub.
+HUB_ORDERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         root = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(root, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(smaller.union(root).distinct(), "links")
@@ -43,33 +44,32 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def group_by_keys(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame], similar: Column) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to another one.
 
-    ``members`` has a row for each ``node`` and ``key``, without repeats. ``verify`` gets
-    pairs ``a`` and ``b`` of nodes and returns those that are similar.
+    ``members`` has a row for each ``node`` (a hash) and ``key``. ``contents`` gets the nodes
+    that share a key and returns each with a ``content``; ``similar`` compares ``x`` and ``y``,
+    the contents of two nodes.
     """
-    groups = links = None
-    for number in range(HUB_ROUNDS + 1):
-        if groups is None:
-            grouped = members.withColumn("root", F.col("node"))
-        else:
-            grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        keys = grouped.groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min(F.xxhash64("node", F.lit(number))).alias("hub")).where("low < high")
-        grouped = stored(grouped.join(keys.select("key", "hub"), "key"), "candidates")
-        if groups is not None and grouped.isEmpty():
-            break
-        if number < HUB_ROUNDS:
-            hubs = (grouped.where(F.xxhash64("node", F.lit(number)) == F.col("hub"))
-                    .select("key", F.col("node").alias("other"), F.col("root").alias("other_root")))
-        else:
-            hubs = grouped.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        pairs = (grouped.join(hubs, "key").where("root <> other_root")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        found = stored(verify(pairs), "links")
-        links = found if links is None else links.union(found)
-        groups = connected_groups(links)
-        members = grouped.select("node", "key")
-    return groups
+    hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
+    keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                      F.array_distinct(F.array(*hubs)).alias("hubs")).where("low < high")
+    shared = stored(members.join(keys.select("key", "hubs"), "key"), "candidates")
+    held = stored(contents(shared.select("node").distinct()), "candidate-contents")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        return stored(pairs.join(held.select(F.col("node").alias("a"), F.col("content").alias("x")), "a")
+                      .join(held.select(F.col("node").alias("b"), F.col("content").alias("y")), "b")
+                      .where(similar).select("a", "b"), "links")
+
+    links = verified(shared.select("node", F.explode("hubs").alias("other")).where("node <> other"))
+    groups = connected_groups(links)
+    grouped = (shared.select("node", "key").join(groups, "node", "left")
+               .withColumn("root", F.coalesce("root", "node")))
+    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = stored(grouped.join(apart.select("key"), "key"), "candidates")
+    others = apart.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    more = verified(apart.join(others, "key").where("root < other_root"))
+    return groups if more.isEmpty() else connected_groups(groups.select(
+        F.col("node").alias("a"), F.col("root").alias("b")).union(more))

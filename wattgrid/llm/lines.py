@@ -1,13 +1,13 @@
 """Fuzzy line deduplication with DataFrame functions only.
 
-Lines are normalised (lower case, words parted by one space), so equal wording counts as
-the same line whatever its punctuation. Each distinct line gets a 64-bit SimHash: every
-word's hash votes on every bit. The hash is cut into four blocks, and lines that agree in
-two of them are compared by edit distance; hashes that differ in up to two bits always do.
+Lines are normalised (lower case, no space around them). Each distinct line gets a 64-bit SimHash: every
+distinct word's hash votes on every bit, so no repeated word or separator decides alone. The hash is cut into four blocks, and lines that agree in
+two of them are compared, by the whole hash and then by edit distance; hashes that differ in
+up to two bits always agree in two blocks.
 Of every connected group of similar lines one occurrence stays, the first by document.
 
 The votes are counted in 16 bits for each bit of the hash, four to a number. Lines of more
-than 65,535 words can overflow them and may then miss lines that are similar but not equal.
+than 65,535 different words can overflow them and may then miss lines that are similar but not equal.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from wattgrid.llm.texts import read_documents, stored
 #: Shorter lines recur by chance, so they are left alone.
 MIN_WORDS = 3
 SIMILARITY = 0.9
+#: Lines whose hashes differ in more bits are not compared by edit distance.
+MAX_BITS = 12
 
 _LANES = 0x0001000100010001
 
@@ -29,15 +31,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its place: ``line`` hash, normalised ``wording``, document ``key`` and ``place``."""
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
                         F.posexplode(F.split("text", "\n")).alias("place", "wording"))
-    wording = F.trim(F.regexp_replace(F.lower("wording"), r"[^\p{L}\p{N}]+", " "))
-    return (split.withColumn("wording", wording)
+    return (split.withColumn("wording", F.lower(F.trim("wording")))
             .where(F.size(F.split("wording", " ", MIN_WORDS)) >= MIN_WORDS)
             .withColumn("line", F.xxhash64("wording")))
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
     """``line`` and ``simhash`` of distinct lines given as ``line`` and ``wording``."""
-    words = lines.select("line", F.explode(F.split("wording", " ")).alias("word"))
+    words = lines.select("line", F.explode(F.array_distinct(F.split("wording", " "))).alias("word"))
     votes = [F.sum(F.shiftrightunsigned(F.xxhash64("word"), bit).bitwiseAND(F.lit(_LANES))).alias(f"v{bit}")
              for bit in range(16)]
     counted = words.groupBy("line").agg(F.count("*").alias("n"), *votes)
@@ -64,20 +65,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("line").agg(F.min("wording").alias("wording"))
     hashes = stored(line_hashes(distinct), "line-hashes")
     members = hashes.select(F.col("line").alias("node"), F.explode(block_keys(F.col("simhash"))).alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(shared, "key"), "shared-blocks")
-    wordings = stored(distinct.join(members.select(F.col("node").alias("line")).distinct(), "line"), "similar-lines")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = wordings.select(F.col("line").alias("a"), F.col("wording").alias("x"))
-        right = wordings.select(F.col("line").alias("b"), F.col("wording").alias("y"))
-        longer = F.greatest(F.length("x"), F.length("y"))
-        return (pairs.join(left, "a").join(right, "b")
-                .withColumn("most", F.floor((1 - SIMILARITY) * longer + 1e-9).cast("int"))
-                .where(longer - F.least(F.length("x"), F.length("y")) <= F.col("most"))
-                .where("levenshtein(x, y, most) >= 0").select("a", "b"))
-
-    groups = group_by_keys(members, verify).withColumnRenamed("node", "line")
+
+    def wordings(nodes: DataFrame) -> DataFrame:
+        return (distinct.withColumnRenamed("line", "node").join(nodes, "node").join(
+            hashes.withColumnRenamed("line", "node"), "node").select("node", F.struct("wording", "simhash").alias("content")))
+
+    lengths = [F.length("x.wording"), F.length("y.wording")]
+    most = F.floor((1 - SIMILARITY) * F.greatest(*lengths) + 1e-9).cast("int")
+    similar = (F.when(F.abs(lengths[0] - lengths[1]) > most, False)
+               .when(F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) > MAX_BITS, False)
+               .otherwise(F.call_function("levenshtein", F.col("x.wording"), F.col("y.wording"), most) >= 0))
+    groups = group_by_keys(members, wordings, similar).withColumnRenamed("node", "line")
     first = places.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place")).alias("first"))
     first = first.join(groups, "line", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line"))
     kept = first.groupBy("root").agg(F.min("first").alias("kept"))

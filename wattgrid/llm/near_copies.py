@@ -110,22 +110,15 @@ def near_copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_row", F.monotonically_increasing_id())
     sketches = stored(add_text_columns(keyed, _sketch, "bands array<long>, elements array<int>"), "sketches")
     members = sketches.select("node", F.explode("bands").alias("key")).distinct()
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(shared, "key"), "shared-bands")
-
-    wanted = members.select("node").distinct()
-    rows = sketches.groupBy("node").agg(F.min("_row").alias("_row")).join(wanted, "node").select("_row")
-    bags = stored(sketches.select("_row", "node", "elements").join(rows, "_row").drop("_row"), "bags")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = bags.select(F.col("node").alias("a"), F.col("elements").alias("x"))
-        right = bags.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-        both = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(F.least(F.size("x"), F.size("y")) >= SIMILARITY * F.greatest(F.size("x"), F.size("y")))
-                .where(both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"))
-
-    return sketches.select("doc_id", "node"), group_by_keys(members, verify)
+
+    def bags(nodes: DataFrame) -> DataFrame:
+        rows = sketches.groupBy("node").agg(F.min("_row").alias("_row")).join(nodes, "node").select("_row")
+        return sketches.select("_row", "node", F.col("elements").alias("content")).join(rows, "_row").drop("_row")
+
+    x, y = F.size("x"), F.size("y")
+    both = F.size(F.array_intersect("x", "y"))
+    similar = (F.least(x, y) >= SIMILARITY * F.greatest(x, y)) & (both >= SIMILARITY * (x + y - both))
+    return sketches.select("doc_id", "node"), group_by_keys(members, bags, similar)
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
