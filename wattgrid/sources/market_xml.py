@@ -2,14 +2,15 @@
 
 A response body is a SOAP envelope. Its ``return`` element holds the report
 XML escaped twice: the envelope parser undoes one layer, ``xml_unescape`` the
-second, and ``from_xml`` with a declared schema turns the report into an array
-of rows. Malformed envelopes or reports land in a corrupt-record column
+second, and ``from_xml`` with a declared schema turns each report element, at
+any depth, into a row. Namespace prefixes are dropped first, as services choose
+them freely. Malformed envelopes or reports land in a corrupt-record column
 instead of failing the job, so they can be set aside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.numeric import parse_number
@@ -25,15 +26,15 @@ RESPONSE_ELEMENTS = {
 _XML_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 _ENVELOPE_SCHEMA = (
-    "`soap:Body` STRUCT<"
-    + ", ".join(f"`m:{e}`: STRUCT<`m:return`: STRING>" for e in RESPONSE_ELEMENTS.values())
-    + ", `soap:Fault`: STRUCT<faultstring: STRING>>, _corrupt_record STRING"
+    "Body STRUCT<"
+    + ", ".join(f"{e}: STRUCT<`return`: STRING>" for e in RESPONSE_ELEMENTS.values())
+    + ", Fault: STRUCT<faultstring: STRING>>, _corrupt_record STRING"
 )
 
 
-def _report_schema(row_tag: str, fields: list[str]) -> str:
-    inner = ", ".join(f"`{f}`: STRING" for f in fields)
-    return f"`{row_tag}` ARRAY<STRUCT<{inner}>>, _corrupt_record STRING"
+def _without_prefixes(xml: Column | str) -> Column:
+    """XML text whose element names have no namespace prefix."""
+    return F.regexp_replace(xml, r"(</?)[\w.-]+:(?=[\w.-]+[\s/>])", "$1")
 
 
 PRICE_FIELDS = ["tradingDate", "period", "reportType", "demand", "tcl", "USEP", "lcp", "regulation",
@@ -63,13 +64,13 @@ def unwrap(raw: DataFrame) -> DataFrame:
     A response is usable when its status is 200, the envelope parses and the
     twice-unescaped return text parses as XML.
     """
-    env = F.from_xml("body", _ENVELOPE_SCHEMA, _XML_OPTS)
-    ret = F.coalesce(*[F.col(f"_env.`soap:Body`.`m:{e}`.`m:return`") for e in RESPONSE_ELEMENTS.values()])
+    env = F.from_xml(_without_prefixes("body"), _ENVELOPE_SCHEMA, _XML_OPTS)
+    ret = F.coalesce(*[F.col(f"_env.Body.{e}.`return`") for e in RESPONSE_ELEMENTS.values()])
     x = raw.select(*LANDED_COLUMNS, env.alias("_env"))
     x = x.select(
         *LANDED_COLUMNS,
         F.col("_env._corrupt_record").isNull().alias("envelope_ok"),
-        F.nullif(F.trim(F.col("_env.`soap:Body`.`soap:Fault`.faultstring")), F.lit("")).alias("fault"),
+        F.nullif(F.trim(F.col("_env.Body.Fault.faultstring")), F.lit("")).alias("fault"),
         F.when(F.col("_env._corrupt_record").isNull(), xml_unescape(ret)).alias("inner"))
     # the report must parse too; any report root is accepted for this check
     check = F.from_xml("inner", "_probe STRING, _corrupt_record STRING", _XML_OPTS)
@@ -78,13 +79,13 @@ def unwrap(raw: DataFrame) -> DataFrame:
 
 
 def report_rows(unwrapped: DataFrame, feed: str) -> DataFrame:
-    """Usable responses of ``feed`` exploded into one row per report element with its 1-based ``pos``."""
+    """Usable responses of ``feed`` exploded into one row per report element, at any depth, with its 1-based ``pos``."""
     tag, fields = REPORTS[feed]
-    parsed = F.from_xml("inner", _report_schema(tag, fields), _XML_OPTS)
+    elements = F.regexp_extract_all(_without_prefixes("inner"), F.lit(rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}\s*>"), 0)
+    row = F.from_xml("_element", ", ".join(f"`{f}` STRING" for f in fields), _XML_OPTS)
     u = unwrapped.where((F.col("feed") == feed) & F.col("usable"))
-    u = u.select(*LANDED_COLUMNS, parsed.alias("_r"))
-    return u.select(*LANDED_COLUMNS, F.posexplode(F.col(f"_r.`{tag}`")).alias("pos", "_e")).withColumn(
-        "pos", (F.col("pos") + 1).cast("int"))
+    u = u.select(*LANDED_COLUMNS, F.posexplode(elements).alias("pos", "_element"))
+    return u.select(*LANDED_COLUMNS, (F.col("pos") + 1).cast("int").alias("pos"), row.alias("_e"))
 
 
 def price_reports(unwrapped: DataFrame) -> DataFrame:
