@@ -156,7 +156,7 @@ def lookahead_records(prices: DataFrame, runs: DataFrame, energy: DataFrame, anc
     price vintage and an energy row of the run; ancillary values may be absent
     (0). Reserve prices come from the price report, the rest from the run.
     """
-    lar = runs.where(F.col("run_type") == "LAR").select(
+    lar = runs.where((F.col("run_type") == "LAR") & F.col("load_scenario").isin("H", "M", "L")).select(
         "market_id", "issue_date", "issue_period", "load_scenario", "run_id")
     offs = lar.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"))
     tgt = slot_index("issue_date", "issue_period") + F.col("_k")

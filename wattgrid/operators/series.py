@@ -97,7 +97,7 @@ def seasonal_decompose(series: DataFrame, periods=(48, 336)) -> DataFrame:
 # (lowest power first).
 _ADF_TAU_MAX, _ADF_TAU_MIN, _ADF_TAU_STAR = 2.74, -18.83, -1.61
 _ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
-_ADF_LARGE_P = (1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.010368 * 1e-2)
+_ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 # MacKinnon (2010) critical values, constant only, one variable:
 # beta_inf + beta_1/T + beta_2/T^2 + beta_3/T^3 at 1%, 5% and 10%.
 _ADF_CRIT = {
