@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.slots import calendar_parts
-from wattgrid.operators.sizing import broadcast_if_small
 
 
 def holiday_dates(public_holidays: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def holiday_dates(public_holidays: DataFrame) -> DataFrame:
 
 def with_day_type(df: DataFrame, public_holidays: DataFrame, date_col: str = "date") -> DataFrame:
     """Add year, quarter, weekday, is_holiday and off_day for ``date_col``."""
-    hol = broadcast_if_small(holiday_dates(public_holidays))
+    hol = holiday_dates(public_holidays)
     parts = calendar_parts(date_col)
     out = (df.join(hol, F.col(date_col) == F.col("_hdate"), "left")
            .withColumn("is_holiday", F.col("_hdate").isNotNull()).drop("_hdate"))
@@ -53,7 +52,7 @@ def with_contract(df: DataFrame, contract_period: DataFrame, public_holidays: Da
     quantity on off days and the other way round.
     """
     typed = with_day_type(df, public_holidays)
-    contracts = broadcast_if_small(contract_table(contract_period))
+    contracts = contract_table(contract_period)
     joined = typed.join(contracts, ["year", "quarter", "period"], "left")
     off = ~F.col("off_day") if swap_day_type else F.col("off_day")
     tcq = F.when(off, F.col("tcq_weekend_ph")).otherwise(F.col("tcq_weekday")) / 1000.0

@@ -240,9 +240,10 @@ def stored_versions(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
-def newest_versions(versions: DataFrame, model_name: str | None = None) -> DataFrame:
-    """The newest stored version of each series (of one model name when given)."""
+def newest_versions(versions: DataFrame, model_name: str | None = None, target: str | None = None) -> DataFrame:
+    """The newest stored version of each series, of one model name and one target when given."""
     v = versions if model_name is None else versions.where(F.col("model_name") == model_name)
+    v = v if target is None else v.where(F.col("target") == target)
     w = Window.partitionBy("series_id").orderBy(F.col("trained_at").desc(), F.col("version_id").desc())
     return v.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wattgrid.operators import series as ts
 from wattgrid.operators import statistics as st
 from wattgrid.operators import windows as win
+from wattgrid.operators.readings import total_demand
 from wattgrid.plans.demand import net_series
 from wattgrid.functions.slots import slot_index
 from wattgrid.session import work_dir
+from wattgrid.sources.tables import read_table
 
 
 def describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,11 +139,16 @@ def split_windows(spark: SparkSession, base_dir: str, lookback: int = 5) -> Data
 def split_by_units(spark: SparkSession, base_dir: str, lookback: int = 168) -> DataFrame:
     """Retraining split of each total-demand series into blocks of lookback+1 rows.
 
-    Series too short to split are logged by the retraining job; here they give no rows.
+    Series too short to split give no rows; ``short_series`` lists them.
     """
-    from wattgrid.operators.readings import total_demand
-    from wattgrid.sources.tables import read_table
-    t = total_demand(read_table(spark, base_dir, "zone_demand")).select(
+    return win.split_by_units(_total_series(spark, base_dir), lookback)[0]
+
+
+def short_series(spark: SparkSession, base_dir: str, lookback: int = 168) -> DataFrame:
+    """Series with too few rows for the retraining split, with the rows they have and need."""
+    return win.split_by_units(_total_series(spark, base_dir), lookback)[1]
+
+
+def _total_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return total_demand(read_table(spark, base_dir, "zone_demand")).select(
         "series_id", "date", "period", F.col("total_demand").alias("value"))
-    rows, _ = win.split_by_units(t, lookback)
-    return rows
