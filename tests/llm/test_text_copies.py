@@ -29,8 +29,9 @@ def test_signatures_agree_as_often_as_bags_are_similar():
     for _ in range(200):
         a = RNG.integers(0, 7, 80)
         b = np.where(RNG.random(80) < 0.7, a, RNG.integers(0, 7, 80))
-        same = near_copies.bag_signature(items[a > 0], a[a > 0]) == near_copies.bag_signature(items[b > 0], b[b > 0])
-        differences.append(same.mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
+        both = near_copies.bag_signatures(np.concatenate([items[a > 0], items[b > 0]]), np.concatenate([a[a > 0], b[b > 0]]),
+                                          np.repeat([0, 1], [(a > 0).sum(), (b > 0).sum()]))
+        differences.append((both[0] == both[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
     assert abs(np.mean(differences)) < 0.012
 
 

@@ -4,10 +4,15 @@ Items that share a key are candidates. First each key compares its items with a
 only, its hubs, so a key with any number of items costs a few comparisons each. The links
 found join items into groups, and a key whose items are all in one group is done. What is
 then still apart is compared pair by pair between groups, so no candidate link is lost.
+
+For items compared as sets, most of these pairs are ruled out before they are made: what no
+other item holds can't be shared, so an item with many such elements has no room for a link.
+The items with the fewest of them serve as further hubs first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +20,10 @@ from pyspark.sql import functions as F
 
 from wattgrid.llm.texts import stored
 
+#: Sets whose sizes differ by no more than this factor are joined together.
+SIZE_STEP = 1.05
+#: Numbers of 64 bits in which a set's elements leave a mark each.
+MARKS = 32
 #: Each of these numbers puts hashes in another order, whose first item in a key is a hub.
 HUB_ORDERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
 
@@ -44,12 +53,67 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame], similar: Column) -> DataFrame:
+def _step(size: Column) -> Column:
+    """Number of the range of sizes that a set belongs to."""
+    return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+
+def partner_bounds(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``apart`` with the ``size`` of every node's set and ``most``, the largest size of a set similar to it.
+
+    Two sets of Jaccard ``similarity`` s share at least s / (1 + s) of their added sizes, and
+    only elements that a second node holds can be shared. Nodes without any possible partner
+    are left out.
+    """
+    used = sets.join(apart.select("node").distinct(), "node")
+    holders = (used.select("node", F.explode("content").alias("element")).groupBy("element")
+               .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1"))
+    alone = holders.groupBy("node").agg(F.count("*").alias("alone"))
+    size, shareable = F.col("size"), F.col("size") - F.coalesce("alone", F.lit(0))
+    bounds = (used.select("node", F.size("content").alias("size")).join(alone, "node", "left")
+              .select("node", "size", (shareable * (1 + similarity) / similarity - size + 1e-6).alias("most")))
+    return apart.join(bounds.where(F.col("most") >= F.floor(similarity * size)), "node")
+
+
+def set_marks(sets: DataFrame) -> DataFrame:
+    """``node`` and ``marks``, bits set by the elements of its ``content``, which are hashes.
+
+    Two sets differ in at least as many elements as their marks differ in bits.
+    """
+    element = F.col("element").cast("long")
+    number = F.shiftright(element, 6).bitwiseAND(F.lit(MARKS - 1))
+    bits = sets.select("node", F.explode("content").alias("element")).select(
+        "node", number.alias("number"), F.expr("shiftleft(1L, cast(element & 63 as int))").alias("bit"))
+    marks = [F.coalesce(F.bit_or(F.when(F.col("number") == k, F.col("bit"))), F.lit(0)) for k in range(MARKS)]
+    return bits.groupBy("node").agg(F.array(*marks).alias("marks"))
+
+
+def possible_pairs(bounded: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``other`` of all pairs that share a key, are in different groups and can be similar.
+
+    The smaller set of a pair is looked up by the range of its size. Sets of Jaccard
+    ``similarity`` s differ in at most (1 - s) / (1 + s) of their added sizes.
+    """
+    differing = sum((F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(MARKS)), F.lit(0))
+    allowed = (F.col("x.size") + F.col("y.size")) * (1 - similarity) / (1 + similarity) + 1e-6
+    least, most = F.greatest(F.floor(similarity * F.col("size")), F.lit(1)), F.least("size", "most")
+    larger = bounded.withColumn("step", F.explode(F.sequence(_step(least), _step(F.greatest(least, most)))))
+    smaller = bounded.where("most >= size").withColumn("step", _step(F.col("size")))
+    return (larger.alias("x").join(smaller.alias("y"), ["key", "step"])
+            .where("x.root <> y.root and y.size <= x.size and y.size <= x.most and x.size <= y.most")
+            .where(differing <= allowed)
+            .select("x.node", F.col("y.node").alias("other")))
+
+
+def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame], similar: Column,
+                  jaccard: float | None = None, simhash: Column | None = None, max_bits: int = 64) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to another one.
 
     ``members`` has a row for each ``node`` (a hash) and ``key``. ``contents`` gets the nodes
     that share a key and returns each with a ``content``; ``similar`` compares ``x`` and ``y``,
-    the contents of two nodes.
+    the contents of two nodes. If contents are arrays of hashes that need at least a Jaccard
+    similarity of ``jaccard`` for a link, fewer pairs are compared. So are they if a link allows
+    at most ``max_bits`` different bits between the ``simhash`` of two contents.
     """
     hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
     keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
@@ -63,13 +127,28 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
                       .join(held.select(F.col("node").alias("b"), F.col("content").alias("y")), "b")
                       .where(similar).select("a", "b"), "links")
 
-    links = verified(shared.select("node", F.explode("hubs").alias("other")).where("node <> other"))
-    groups = connected_groups(links)
-    grouped = (shared.select("node", "key").join(groups, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(grouped.join(apart.select("key"), "key"), "candidates")
-    others = apart.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    more = verified(apart.join(others, "key").where("root < other_root"))
-    return groups if more.isEmpty() else connected_groups(groups.select(
-        F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Rows of the keys whose nodes are in more than one group, with the ``root`` of each."""
+        grouped = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        return stored(grouped.join(apart.select("key"), "key"), "candidates")
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return groups if links.isEmpty() else connected_groups(
+            groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+    groups = connected_groups(verified(shared.select("node", F.explode("hubs").alias("other")).where("node <> other")))
+    apart = still_apart(shared.select("node", "key"), groups)
+    if jaccard is None:
+        near = F.lit(True)
+        if simhash is not None:
+            apart = apart.join(held.select("node", simhash.alias("simhash")), "node")
+            near = F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) <= max_bits
+        pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.root < y.root").where(near)
+        return joined(groups, verified(pairs.select("x.node", F.col("y.node").alias("other"))))
+    bounded = stored(partner_bounds(apart, held, jaccard).withColumn("step", _step(F.col("size"))), "candidates")
+    central = bounded.groupBy("key", "step").agg(F.max_by("node", F.struct(F.col("most") / F.col("size"), "node")).alias("other"))
+    groups = joined(groups, verified(bounded.join(central, ["key", "step"]).where("node <> other")))
+    apart = still_apart(bounded.drop("root", "step"), groups)
+    marks = stored(set_marks(held.join(apart.select("node").distinct(), "node")), "marks")
+    return joined(groups, verified(possible_pairs(apart.join(marks, "node"), jaccard)))

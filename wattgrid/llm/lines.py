@@ -75,7 +75,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     similar = (F.when(F.abs(lengths[0] - lengths[1]) > most, False)
                .when(F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) > MAX_BITS, False)
                .otherwise(F.call_function("levenshtein", F.col("x.wording"), F.col("y.wording"), most) >= 0))
-    groups = group_by_keys(members, wordings, similar).withColumnRenamed("node", "line")
+    groups = group_by_keys(members, wordings, similar, simhash=F.col("content.simhash"), max_bits=MAX_BITS).withColumnRenamed("node", "line")
     first = places.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place")).alias("first"))
     first = first.join(groups, "line", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line"))
     kept = first.groupBy("root").agg(F.min("first").alias("kept"))

@@ -28,13 +28,19 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 PLACES = BANDS * BAND_ROWS
+#: Shingles whose points are drawn together; a longer text is worked on alone.
+ITEMS_AT_ONCE = 20_000
 
 _POINT_STEP, _RANGE_STEP = np.uint64(0xA24BAED4963EE407), np.uint64(0xD1342543DE82EF95)
 _COPY_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bag_signature(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Signature of a non-empty bag: for every place the earliest point that counts for it."""
+def bag_signatures(items: np.ndarray, counts: np.ndarray, bag: np.ndarray) -> np.ndarray:
+    """Signatures of non-empty bags: for every place the earliest point that counts for it.
+
+    ``bag`` numbers the bag of every item, from 0 in order. All bags are worked on together.
+    """
+    n_bags = int(bag[-1]) + 1
     ranges = np.ceil(np.log2(counts)).astype(np.int64) + 1
     item = np.repeat(np.arange(len(items)), ranges)
     number = np.arange(len(item)) - np.repeat(np.cumsum(ranges) - ranges, ranges)
@@ -42,33 +48,34 @@ def bag_signature(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
     width = np.maximum(low, 1.0)
     state = mix(items[item] + number.astype(np.uint64) * _RANGE_STEP)
     below = (counts[item] - low) / width
+    owner = bag[item]
 
     def wait(state: np.ndarray, width: np.ndarray) -> np.ndarray:
         return -np.log(((state >> np.uint64(11)) + 0.5) * 2.0 ** -53) / (width * PLACES)
 
     times = wait(state, width)
-    signature, filled = np.zeros(PLACES, dtype=np.uint64), np.zeros(PLACES, dtype=bool)
-    limit = (np.log(PLACES) + 1) / counts.sum()
+    signature, filled = np.zeros(n_bags * PLACES, dtype=np.uint64), np.zeros((n_bags, PLACES), dtype=bool)
+    limit = (np.log(PLACES) + 1) / np.bincount(bag, weights=counts)
     drawn: list[tuple[np.ndarray, ...]] = []
     while not filled.all():
-        live = np.flatnonzero(times <= limit)
+        live = np.flatnonzero(times <= limit[owner])
         while len(live):
             point = mix(state[live] + _POINT_STEP)
             place = ((point >> np.uint64(32)) * np.uint64(PLACES)) >> np.uint64(32)
             level = ((point & np.uint64(0xFFFFFFFF)) + 0.5) * 2.0 ** -32
             level = np.ceil(level * width[live]) / width[live]
             counted = level <= below[live]
-            drawn.append((times[live][counted], place[counted].astype(np.int64), point[counted]))
+            place = (owner[live] * PLACES + place.astype(np.int64))[counted]
+            drawn.append((times[live][counted], place, point[counted]))
+            filled.reshape(-1)[place] = True
             state[live] = mix(point)
             times[live] += wait(state[live], width[live])
-            live = live[times[live] <= limit]
-        if drawn:
-            time, place, point = map(np.concatenate, zip(*drawn, strict=True))
-            latest_first = np.argsort(-time, kind="stable")
-            signature[place[latest_first]] = point[latest_first]
-            filled[place] = True
-        limit *= 2
-    return signature
+            live = live[times[live] <= limit[owner[live]]]
+        limit[~filled.all(axis=1)] *= 2
+    time, place, point = map(np.concatenate, zip(*drawn, strict=True))
+    latest_first = np.argsort(-time, kind="stable")
+    signature[place[latest_first]] = point[latest_first]
+    return signature.reshape(n_bags, PLACES)
 
 
 def text_bag(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -82,24 +89,39 @@ def bag_elements(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(np.repeat(items, counts) + copy.astype(np.uint64) * _COPY_STEP)
 
 
+def _band_keys(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Key of every band of every bag's signature."""
+    items, counts = map(np.concatenate, zip(*bags, strict=True))
+    bag = np.repeat(np.arange(len(bags)), [len(i) for i, _ in bags])
+    rows = bag_signatures(items, counts, bag).reshape(len(bags), BANDS, BAND_ROWS)
+    key = np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_ROWS):
+        key = mix(key + rows[:, :, k])
+    return key.view(np.int64)
+
+
 def _sketch(texts: Iterable[bytes | None]) -> dict[str, list]:
-    bands, elements = [], []
-    number = np.arange(BANDS, dtype=np.uint64)
+    bands, elements, waiting = [], [], []
     for text in texts:
         items, counts = text_bag(text)
-        if not len(items):
-            bands.append([])
-            elements.append([])
-            continue
-        rows = bag_signature(items, counts).reshape(BANDS, BAND_ROWS)
-        key = number
-        for k in range(BAND_ROWS):
-            key = mix(key + rows[:, k])
-        bands.append(key.view(np.int64))
         elements.append((bag_elements(items, counts) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        bands.append([])
+        if len(items):
+            waiting.append((len(bands) - 1, items, counts))
+        if sum(len(i) for _, i, _ in waiting) > ITEMS_AT_ONCE:
+            _fill(bands, waiting)
+    _fill(bands, waiting)
     return {"bands": bands, "elements": elements}
 
 
+def _fill(bands: list, waiting: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
+    """Put the band keys of the waiting bags in their places, and forget the bags."""
+    if waiting:
+        for (at, _, _), keys in zip(waiting, _band_keys([(i, c) for _, i, c in waiting]), strict=True):
+            bands[at] = keys
+        waiting.clear()
+
+
 def near_copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every row's ``doc_id`` with the ``node`` of its text, and the ``root`` of all nodes with near copies.
 
@@ -118,7 +140,7 @@ def near_copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     x, y = F.size("x"), F.size("y")
     both = F.size(F.array_intersect("x", "y"))
     similar = (F.least(x, y) >= SIMILARITY * F.greatest(x, y)) & (both >= SIMILARITY * (x + y - both))
-    return sketches.select("doc_id", "node"), group_by_keys(members, bags, similar)
+    return sketches.select("doc_id", "node"), group_by_keys(members, bags, similar, SIMILARITY)
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
