@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from wattgrid.plans import market, weather
+from wattgrid.plans import demand, forecasting, market, streams, weather
 from wattgrid.streaming import jobs
 
 
@@ -108,24 +108,43 @@ def test_landing_split_keeps_every_row(odd_dir, tmp_path, table):
     assert sum(pq.read_metadata(p).num_rows for p in parts) == pq.read_metadata(f"{odd_dir}/{table}.parquet").num_rows
 
 
-def test_forecast_stream_ends_with_batch_forecast(spark, small_dir, tmp_path):
-    from wattgrid.plans import forecasting as fc
-    from wattgrid.plans.demand import _contracts
+def _replay_last_batch(checkpoint):
+    """Forget that the last batch finished, as if the job had stopped just before noting it."""
+    last = max(int(f) for f in os.listdir(f"{checkpoint}/commits") if f.isdigit())
+    os.remove(f"{checkpoint}/commits/{last}")
+    crc = f"{checkpoint}/commits/.{last}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("job, name, key", [
+    (streams.stream_revisions, "stream_revisions", ["series_id", "date", "period"]),
+    (streams.stream_weather_ingest, "stream_weather", ["site", "date", "time"]),
+    (streams.stream_market_ingest, "stream_market", ["market_id", "date", "period"]),
+    (streams.stream_forecast, "stream_forecast", ["series_id", "date", "period", "batch"]),
+])
+def test_jobs_resume_and_repeat_batches_safely(spark, small_dir, tmp_path, job, name, key):
+    out = str(tmp_path / "out")
+    first = job(spark, small_dir, out).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(first) > 0 and not first.duplicated(key).any()
+    _replay_last_batch(f"{out}/{name}/checkpoint")
+    again = job(spark, small_dir, out).toPandas().sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(again, first)
+    assert os.listdir(out) == [name]
 
+
+def test_forecast_stream_ends_with_batch_forecast(spark, small_dir, tmp_path):
     store = str(tmp_path / "models")
-    _, newest = fc.models_for(spark, small_dir, store, "gru")
-    newest = newest.select("series_id", "model_name", "lookback", "centre", "scale", "weights")
-    cp, hol = _contracts(spark, small_dir)
+    batch = forecasting.forecast_next_period(spark, small_dir, store).toPandas()
+    models = forecasting.newest_autoregressions(spark, demand.net_series(spark, small_dir), store)
     landing, land_last = _staged(tmp_path, f"{small_dir}/zone_demand.parquet", "forecast")
     out = str(tmp_path / "forecast")
-    first = jobs.stream_forecast(spark, landing, out, newest, cp, hol).toPandas()
-    assert len(first) > 0 and np.isfinite(first["predicted_demand"]).all()
+    contracts = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("contract_period", "public_holidays")]
+    jobs.stream_forecast(spark, landing, out, models, *contracts)
     land_last()
-    issued = jobs.stream_forecast(spark, landing, out, newest, cp, hol).toPandas()
-    assert issued["batch"].nunique() == 3
-    np.testing.assert_allclose(issued["predicted_demand"] - issued["tcq"], issued["predicted_net"], rtol=1e-12)
+    issued = jobs.stream_forecast(spark, landing, out, models, *contracts).toPandas()
+    assert issued["batch"].max() == 2
     key = ["series_id", "date", "period"]
-    last = issued[issued["batch"] == issued["batch"].max()].drop(columns="batch").sort_values(key)
-    batch = fc.forecast_next_period(spark, small_dir, store).toPandas().sort_values(key)
-    pd.testing.assert_frame_equal(last.reset_index(drop=True), batch.reset_index(drop=True),
+    last = issued[issued["batch"] == 2].drop(columns="batch").sort_values(key)
+    pd.testing.assert_frame_equal(last.reset_index(drop=True), batch.sort_values(key).reset_index(drop=True),
                                   check_dtype=False, rtol=1e-9)

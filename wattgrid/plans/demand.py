@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import calendar, netdemand, readings
-from wattgrid.sinks.tables import export_csv, job_dir, write_table
+from wattgrid.operators import archive, calendar, netdemand, readings
+from wattgrid.sinks.tables import export_csv, job_dir, new_part_path, next_part, replace_table, upsert_table
 from wattgrid.sources.tables import read_table
 
 
@@ -71,17 +71,32 @@ def prepare_net_demand(spark: SparkSession, base_dir: str, after=None, before=No
                        out_dir: str | None = None) -> DataFrame:
     """Whole preparation job: readings to the stored net-demand table.
 
-    Stores the table partitioned by date and a headed CSV export, both in a new
-    folder of this run, and returns the stored table.
+    Replaces the stored table, partitioned by date, and its headed CSV export, and returns
+    the stored table. The CSV is in time order within each series.
     """
     nd = net_demand(spark, base_dir, after, before)
     folder = job_dir(spark, "net_demand", out_dir)
-    write_table(nd, f"{folder}/table", partition_by=["date"])
-    stored = spark.read.parquet(f"{folder}/table").select(*netdemand.NET_COLUMNS)
-    export_csv(stored.orderBy("series_id", "date", "period"), f"{folder}/csv")
+    stored = replace_table(nd, f"{folder}/table", ["date"]).select(*netdemand.NET_COLUMNS)
+    export_csv(stored.repartition("series_id").sortWithinPartitions("series_id", "date", "period"),
+               new_part_path(f"{folder}/csv", next_part(spark, f"{folder}/csv")))
     return stored
 
 
+def load_demand_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole archive job: lines of old demand files to one stored half-hourly history.
+
+    The last usable line of a slot counts. Lines that name no real slot or number are stored
+    in ``unusable_lines``.
+    """
+    folder = job_dir(spark, "demand_archive", out_dir)
+    lines = read_table(spark, base_dir, "demand_archive")
+    slots = archive.archive_slots(lines)
+    usable = F.col("date").isNotNull() & F.col("period").isNotNull() & F.col("demand").isNotNull()
+    replace_table(lines.join(slots.where(~usable).select("line_id"), "line_id", "left_semi"), f"{folder}/unusable_lines")
+    table = upsert_table(slots.where(usable), f"{folder}/table", readings.SLOT_KEY, F.col("line_id"), "date")
+    return table.select(*readings.SLOT_KEY, "slot_start", "demand")
+
+
 def net_series(spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:
     """Non-NULL net-demand values per series and slot (columns series_id, date, period, value)."""
     cp, hol = _contracts(spark, base_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgrid.operators import forecasts as fc
-from wattgrid.sinks.tables import job_dir, write_table
+from wattgrid.sinks.tables import job_dir, replace_table
 from wattgrid.sources.tables import read_table
 
 
@@ -23,6 +23,4 @@ def forecast_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_performance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole evaluation job: writes the per-slot error table, returns the per-series summary."""
     folder = job_dir(spark, "forecast_performance", out_dir)
-    write_table(forecast_errors(spark, base_dir), f"{folder}/errors", partition_by=["date"])
-    errors = spark.read.parquet(f"{folder}/errors")
-    return fc.forecast_performance(errors)
+    return fc.forecast_performance(replace_table(forecast_errors(spark, base_dir), f"{folder}/errors", ["date"]))

@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
-import logging
+import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattgrid.functions.slots import slot_date, slot_index, slot_period
 from wattgrid.operators import market as mk
 from wattgrid.session import work_dir
-from wattgrid.sinks.tables import export_lines, job_dir, upsert_counts, write_table
+from wattgrid.sinks.tables import (
+    finished_parts,
+    job_dir,
+    new_part_path,
+    next_part,
+    read_current,
+    read_parts,
+    replace_table,
+    report_changes,
+    write_part,
+)
 from wattgrid.sources import market_xml as mx
-from wattgrid.sources.tables import read_table
+from wattgrid.sources.tables import SCHEMAS, read_table
 
-log = logging.getLogger(__name__)
+PARSERS = {"prices": mx.price_reports, "catalogue": mx.run_catalogue, "energy": mx.energy_results,
+           "ancillary": mx.ancillary_results}
+DISPATCH_KEY = ["market_id", "date", "period"]
+LOOKAHEAD_KEY = mk.LOOKAHEAD_COLUMNS[:6]
 
 
 class MarketReports:
     """Parsed reports of one set of landed responses, shared by the jobs below."""
 
-    def __init__(self, raw: DataFrame | None = None, unwrapped: DataFrame | None = None):
-        self.unwrapped = unwrapped if unwrapped is not None else mx.unwrap(raw)
-        self.prices = mx.price_reports(self.unwrapped)
-        self.catalogue = mx.run_catalogue(self.unwrapped)
-        self.energy = mx.energy_results(self.unwrapped)
-        self.ancillary = mx.ancillary_results(self.unwrapped)
+    def __init__(self, unwrapped: DataFrame, stored: dict[str, DataFrame] | None = None):
+        rows = stored or {name: parse(unwrapped) for name, parse in PARSERS.items()}
+        self.unwrapped = unwrapped
+        self.prices, self.catalogue = rows["prices"], rows["catalogue"]
+        self.energy, self.ancillary = rows["energy"], rows["ancillary"]
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "MarketReports":
-        return cls(read_table(spark, base_dir, "market_raw"))
+        return cls(mx.unwrap(read_table(spark, base_dir, "market_raw")))
 
     @classmethod
     def load_once(cls, spark: SparkSession, base_dir: str) -> "MarketReports":
@@ -39,7 +53,7 @@ class MarketReports:
         checkpoint instead of unwrapping every response again.
         """
         work_dir(spark)
-        return cls(unwrapped=mx.unwrap(read_table(spark, base_dir, "market_raw")).checkpoint())
+        return cls(mx.unwrap(read_table(spark, base_dir, "market_raw")).checkpoint())
 
     def runs(self) -> DataFrame:
         return mk.selected_runs(self.unwrapped, self.catalogue)
@@ -83,12 +97,12 @@ def run_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def energy_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed energy results per run and target slot."""
-    return MarketReports.load(spark, base_dir).energy
+    return MarketReports.load(spark, base_dir).energy.drop("issue_date")
 
 
 def ancillary_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ancillary results per run, target slot and listed service."""
-    return MarketReports.load(spark, base_dir).ancillary
+    return MarketReports.load(spark, base_dir).ancillary.drop("issue_date")
 
 
 def selected_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,84 +147,102 @@ def lookahead_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.lookahead_completeness(r.expected(), r.lookahead_records())
 
 
-def staged_reports(spark: SparkSession, base_dir: str, folder: str) -> MarketReports:
-    """Unwrap the landed responses once, store them, and parse every report from the stored copy.
+def store_responses(raw: DataFrame, folder: str, number: int) -> None:
+    """Add landed responses to the stored ones, with their faults and parsed report rows.
 
-    Unwrapping (two rounds of XML unescaping and a parse check) is the costly
-    step; storing its result cuts the lineage, so the report tables and the
-    run selection that follow read it instead of unwrapping again.
+    Unwrapping is the costly step, so its result is stored first and read by all others.
     """
-    path = f"{folder}/reports/landings"
-    write_table(mx.unwrap(read_table(spark, base_dir, "market_raw")), path)
-    return MarketReports(unwrapped=spark.read.parquet(path))
-
-
-def _store_reports(r: MarketReports, folder: str) -> None:
-    write_table(mx.report_faults(r.unwrapped), f"{folder}/quarantine")
-    for name, df in (("prices", r.prices), ("catalogue", r.catalogue), ("energy", r.energy),
-                     ("ancillary", r.ancillary)):
-        write_table(df, f"{folder}/reports/{name}")
+    spark, landings = raw.sparkSession, f"{folder}/landings"
+    unwrapped = mx.unwrap(raw)
+    write_part(unwrapped, landings, number, ["issue_date"])
+    new = read_parts(spark, landings, unwrapped.schema, [finished_parts(spark, landings)[number]])
+    write_part(mx.report_faults(new), f"{folder}/quarantine", number)
+    for name, parse in PARSERS.items():
+        write_part(parse(new), f"{folder}/{name}", number, ["issue_date"])
+
+
+def _reports_around(spark: SparkSession, folder: str, dates: list[datetime.date]) -> MarketReports:
+    """Stored reports that rows of the given dates can depend on: those issued a day around them."""
+    near = sorted({d + datetime.timedelta(k) for d in dates for k in (-1, 0, 1)})
+    unwrapped = mx.unwrap(spark.createDataFrame([], SCHEMAS["market_raw"]))
+    schemas = {"landings": unwrapped.schema} | {name: parse(unwrapped).schema for name, parse in PARSERS.items()}
+    rows = {name: read_parts(spark, f"{folder}/{name}", schema).where(F.col("issue_date").isin(near))
+            for name, schema in schemas.items()}
+    return MarketReports(rows.pop("landings"), rows)
+
+
+def update_market_table(spark: SparkSession, folder: str, name: str, rows: Callable[[MarketReports], DataFrame],
+                        keys: list[str]) -> DataFrame:
+    """Bring a stored market table up to date with the stored responses and return it.
+
+    ``rows`` makes the table's rows from reports. Only the dates are built again that
+    responses stored since the last update can change. They are built from all stored
+    responses, so the order in which these arrived doesn't matter.
+    """
+    path, landings = f"{folder}/{name}", finished_parts(spark, f"{folder}/landings")
+    done = finished_parts(spark, path)
+    new = [part for number, part in landings.items() if number > max(done, default=-1)]
+    issued = SCHEMAS["market_raw"]["issue_date"]
+    found = read_parts(spark, f"{folder}/landings", StructType([issued]), new).distinct().collect()
+    dates = sorted({r.issue_date + datetime.timedelta(k) for r in found for k in (0, 1)})
+    built = rows(_reports_around(spark, folder, dates)).where(F.col("date").isin(dates))
+    if new:
+        before = read_current(spark, path, built.schema, "date").where(F.col("date").isin(dates))
+        write_part(built, path, max(landings), ["date"])
+        after = read_parts(spark, path, built.schema, [finished_parts(spark, path)[max(landings)]])
+        report_changes(before, after, path, keys, max(landings))
+    return read_current(spark, path, built.schema, "date")
+
+
+def _store_new_responses(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Store the landed responses that aren't stored yet."""
+    raw, landings = read_table(spark, base_dir, "market_raw"), f"{folder}/landings"
+    if finished_parts(spark, landings):
+        known = read_parts(spark, landings, StructType([raw.schema["payload_id"]]))
+        raw = raw.join(known, "payload_id", "left_anti").select(*raw.columns)
+    store_responses(raw, folder, next_part(spark, landings))
 
 
 def ingest_dispatch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole market job: landed responses to the stored dispatch table.
 
-    Quarantines unusable responses, stores the parsed report rows, then builds
-    the table from the stored reports: provisional rows first (nine price
-    columns), full records upserted over them. The table is written
-    partitioned by date; rows added and updated are logged.
+    Sets unusable responses aside and stores report rows, then builds the dates that new
+    responses touch: full records where there are any, else the latest provisional prices.
+    The table is partitioned by date; added and updated rows are counted beside it.
     """
-    from wattgrid.sinks.tables import merge_columns, merge_rows
-
     folder = job_dir(spark, "dispatch", out_dir)
-    r = staged_reports(spark, base_dir, folder)
-    _store_reports(r, folder)
-    stored = MarketReports.__new__(MarketReports)
-    stored.unwrapped = r.unwrapped
-    stored.prices = spark.read.parquet(f"{folder}/reports/prices")
-    stored.catalogue = spark.read.parquet(f"{folder}/reports/catalogue")
-    stored.energy = spark.read.parquet(f"{folder}/reports/energy")
-    stored.ancillary = spark.read.parquet(f"{folder}/reports/ancillary")
-    full = stored.dispatch_records().withColumn("is_provisional", F.lit(False))
-    prov = mk.dispatch_table(full.limit(0).drop("is_provisional"), stored.provisional())
-    empty = prov.limit(0)
-    keys = ["market_id", "date", "period"]
-    step1 = merge_columns(empty, prov, keys, mk.PRICE_MEASURES + ["is_provisional"])
-    step2 = merge_rows(step1, full.select(*step1.columns), keys)
-    table = mk.dispatch_table(full.drop("is_provisional"), stored.provisional())
-    counts = upsert_counts(empty.select(*keys), step2, keys).first()
-    log.info("dispatch rows added %s, updated %s", counts["rows_added"], counts["rows_updated"])
-    write_table(table, f"{folder}/table", partition_by=["date"])
-    out = spark.read.parquet(f"{folder}/table")
-    return out.select(*mk.DISPATCH_COLUMNS, "is_provisional")
+    _store_new_responses(spark, base_dir, folder)
+    return update_market_table(spark, folder, "table", MarketReports.dispatch_table, DISPATCH_KEY)
 
 
 def ingest_lookahead(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole market job: landed responses to the stored look-ahead table.
 
-    Targets without run results are flagged and kept out of the table; rows
-    are upserted whole on the five-column key, the later landing winning.
+    Targets without a price row or run results are flagged in ``targets`` and kept out of the
+    table. Later landings replace the rows of earlier ones.
     """
     folder = job_dir(spark, "lookahead", out_dir)
-    r = staged_reports(spark, base_dir, folder)
-    _store_reports(r, folder)
-    rows = r.lookahead_records()
-    unmatched = _unmatched_targets(r)
-    write_table(unmatched, f"{folder}/unmatched")
-    write_table(rows, f"{folder}/table", partition_by=["date"])
-    return spark.read.parquet(f"{folder}/table").select(*mk.LOOKAHEAD_COLUMNS)
-
-
-def _unmatched_targets(r: MarketReports) -> DataFrame:
-    """Targets of selected look-ahead runs that have no energy row (not stored)."""
-    lar = r.runs().where(F.col("run_type") == "LAR")
-    offs = lar.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_k"))
-    tgt = slot_index("issue_date", "issue_period") + F.col("_k")
-    offs = offs.select("market_id", "issue_date", "issue_period", "load_scenario", "run_id",
-                       slot_date(tgt).alias("forecast_date"), slot_period(tgt).alias("forecast_period"))
-    e = r.run_energy().select("market_id", "run_id", "forecast_date", "forecast_period")
-    return offs.join(e, ["market_id", "run_id", "forecast_date", "forecast_period"], "left_anti").withColumn(
-        "matched", F.lit(False))
+    _store_new_responses(spark, base_dir, folder)
+    update_market_table(spark, folder, "targets", _run_targets, LOOKAHEAD_KEY)
+    return update_market_table(spark, folder, "table", MarketReports.lookahead_records, LOOKAHEAD_KEY)
+
+
+def _run_targets(r: MarketReports) -> DataFrame:
+    """All targets of selected look-ahead runs, flagged by what they have; those without both give no row."""
+    runs = r.runs().where((F.col("run_type") == "LAR") & F.col("load_scenario").isin("H", "M", "L"))
+    ahead = runs.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_k"))
+    slot = slot_index("issue_date", "issue_period") + F.col("_k")
+    targets = ahead.select("market_id", "issue_date", "issue_period", "load_scenario", "run_id",
+                           slot_date(slot).alias("forecast_date"), slot_period(slot).alias("forecast_period"))
+    target = ["market_id", "forecast_date", "forecast_period"]
+    energy = r.run_energy().select(*target, "run_id", F.lit(True).alias("_energy"))
+    prices = mk.issued_prices(r.prices).select(
+        "market_id", "issue_date", "issue_period", F.col("date").alias("forecast_date"),
+        F.col("period").alias("forecast_period"), F.lit(True).alias("_price"))
+    joined = targets.join(energy, [*target, "run_id"], "left").join(prices, [*target, "issue_date", "issue_period"], "left")
+    return joined.select("market_id", F.col("issue_date").alias("date"), F.col("issue_period").alias("period"),
+                         "load_scenario", "forecast_date", "forecast_period",
+                         F.col("_energy").isNotNull().alias("has_energy"), F.col("_price").isNotNull().alias("has_price"))
 
 
 def _dispatch_days(table: DataFrame) -> DataFrame:
@@ -237,17 +269,20 @@ def provisional_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repair_dates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole audit job: the market days that need repair, written one date per line per market."""
+    """Whole audit job: the market days that need repair, written one date per line per market.
+
+    The newest part of ``lists`` takes the place of the previous list.
+    """
     d = _dispatch_days(MarketReports.load_once(spark, base_dir).dispatch_table())
     inc, prov = F.col("row_count") != 48, F.col("provisional_rows") > 0
     reason = F.when(inc & prov, "both").when(inc, "incomplete").otherwise("provisional")
     out = d.where(inc | prov).select("market_id", F.col("date").alias("repair_date"), reason.alias("reason"))
     folder = job_dir(spark, "repair_dates", out_dir)
-    write_table(out, f"{folder}/table")
-    stored = spark.read.parquet(f"{folder}/table")
+    stored = replace_table(out, f"{folder}/table")
     lines = stored.select("market_id", F.date_format("repair_date", "yyyy-MM-dd").alias("line"),
                           "repair_date").repartition("market_id").sortWithinPartitions("market_id", "repair_date")
-    lines.select("market_id", "line").write.partitionBy("market_id").text(f"{folder}/lists")
+    lines.select("market_id", "line").write.partitionBy("market_id").text(
+        new_part_path(f"{folder}/lists", next_part(spark, f"{folder}/lists")))
     return stored
 
 

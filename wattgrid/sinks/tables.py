@@ -1,20 +1,26 @@
-"""Stored tables on Parquet: partitioned writes, keyed upserts and exports.
+"""Stored tables on Parquet: partitioned writes, upserts, replacements and exports.
 
-Parquet has no MERGE, so an upsert is written as a join: the stored rows and
-the updates are combined per key, and the result is stored as a new version
-folder of the table. A version is never rewritten in place, so a job never
-reads the files it is writing and nothing is deleted.
+A stored table is a folder of numbered parts. An upsert adds a part with the whole dates it
+touches, and the newest part of a date counts; a replacement adds a part that counts alone.
+No part is ever changed or deleted, so readers never see half a table. A part counts once it
+is complete: work that was cut short is done again beside its remains, and work that is
+repeated after it finished changes nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattgrid.session import work_dir
 
+log = logging.getLogger(__name__)
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -40,74 +46,102 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table, or an empty typed frame when it does not exist yet."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """Paths of everything directly in a folder; nothing if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_by) -> DataFrame:
-    """One row per key: the greatest by ``order_by`` (a column or struct)."""
-    cols = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order_by).alias("_r"))
-            .select(*keys, "_r.*"))
+def finished_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of every complete part of a stored table, in the order of their numbers."""
+    parts = {}
+    for part in _entries(spark, path):
+        done = [a for a in _entries(spark, part) if any(e.endswith("/_SUCCESS") for e in _entries(spark, a))]
+        if done:
+            parts[int(part.rpartition("=")[2])] = done[0]
+    return dict(sorted(parts.items()))
 
 
-def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str], order_by=None) -> DataFrame:
-    """Whole-row upsert: rows of ``updates`` replace stored rows with the same key.
+def next_part(spark: SparkSession, path: str) -> int:
+    """Number for a new part of a stored table."""
+    return max(finished_parts(spark, path), default=-1) + 1
 
-    Among several updates of one key the greatest by ``order_by`` wins (the
-    later row). Stored rows without an update are kept as they are.
-    """
-    if order_by is not None:
-        updates = latest_per_key(updates, keys, order_by)
-    else:
-        updates = updates.dropDuplicates(keys)
-    updates = updates.select(*target.columns)
-    kept = target.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates)
 
+def new_part_path(path: str, number: int) -> str:
+    """A new folder for writing part ``number`` of what is stored at ``path``."""
+    return f"{path}/part={number}/attempt=a{uuid.uuid4().hex}"
 
-def merge_columns(target: DataFrame, updates: DataFrame, keys: list[str], update_cols: list[str]) -> DataFrame:
-    """Column-wise upsert: only ``update_cols`` are taken from ``updates``.
 
-    A presence marker (not ``coalesce``) decides, so a NULL that is supplied
-    replaces a stored value while columns that are not supplied keep theirs.
-    New keys get NULL in the other columns.
-    """
-    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in update_cols]).withColumn("_has", F.lit(True))
-    t = target.withColumn("_in_t", F.lit(True))
-    j = t.join(u, keys, "full")
-    out = []
-    for c in target.columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update_cols:
-            out.append(F.when(F.col("_has"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*out)
-
-
-def upsert_counts(target_keys: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows added and rows updated by an upsert, counted as distinct keys."""
-    u = updates.select(*keys).distinct()
-    t = target_keys.select(*keys).distinct().withColumn("_present", F.lit(True))
-    j = u.join(t, keys, "left")
-    return j.agg(F.count_if(F.col("_present").isNull()).alias("rows_added"),
-                 F.count_if(F.col("_present").isNotNull()).alias("rows_updated"))
-
-
-def store_version(spark: SparkSession, merged: DataFrame, path: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``merged`` as a new version folder ``path`` and return what was stored.
-
-    A new version never overwrites the one it was computed from, so ``merged``
-    may read the previous version; nothing is deleted.
+def write_part(df: DataFrame, path: str, number: int, partition_by: list[str] | None = None) -> None:
+    """Store ``df`` as part ``number``, unless that part is complete already."""
+    if number not in finished_parts(df.sparkSession, path):
+        write_table(df, new_part_path(path, number), partition_by)
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
+    """Rows of all complete parts of a stored table, or of the given ``folders`` in it."""
+    folders = list(finished_parts(spark, path).values()) if folders is None else folders
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType, by: str | None = None) -> DataFrame:
+    """Current rows of a stored table: the newest part, or the newest part of each value of ``by``."""
+    parts = list(finished_parts(spark, path).values())
+    if by is None:
+        return read_parts(spark, path, schema, parts[-1:])
+    newest = {e.rpartition("/")[2]: e for part in parts for e in _entries(spark, part) if f"/{by}=" in e}
+    return read_parts(spark, path, schema, list(newest.values()))
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the whole new content of a table and return it as stored."""
+    spark = df.sparkSession
+    write_part(df, path, next_part(spark, path), partition_by)
+    return read_current(spark, path, df.schema)
+
+
+def upsert_table(updates: DataFrame, path: str, keys: list[str], order_by: Column, by: str | None = None,
+                 number: int | None = None) -> DataFrame:
+    """Merge ``updates`` into a stored table and return its current rows.
+
+    Of all stored and new rows with the same ``keys`` the greatest by ``order_by`` stays, so
+    an older row never replaces a newer one. If the table is partitioned by ``by``, one of
+    the keys, only its values in ``updates`` are written again. ``number`` names the part, for
+    callers that may repeat an update.
     """
-    write_table(merged, path, partition_by)
-    return spark.read.parquet(path)
+    spark, schema = updates.sparkSession, updates.schema
+    number = next_part(spark, path) if number is None else number
+    if number not in finished_parts(spark, path):
+        stored = read_current(spark, path, schema, by)
+        if by and finished_parts(spark, path):
+            stored = stored.join(updates.select(by).distinct(), by, "left_semi")
+        merged = latest_per_key(stored.unionByName(updates), keys, order_by).select(*schema.names)
+        write_part(merged, path, number, [by] if by else None)
+        report_changes(stored, read_parts(spark, path, schema, [finished_parts(spark, path)[number]]), path, keys, number)
+    return read_current(spark, path, schema, by)
+
+
+def report_changes(before: DataFrame, after: DataFrame, path: str, keys: list[str], number: int) -> None:
+    """Store how many rows part ``number`` added and changed beside the table, and log it."""
+    content = F.xxhash64(*[c for c in after.columns if c not in keys])
+    both = before.select(*keys, content.alias("old"), F.lit(None).cast("long").alias("new")).union(
+        after.select(*keys, F.lit(None).cast("long"), content))
+    rows = both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new")).where("new is not null")
+    counts = rows.agg(F.count_if(F.col("old").isNull()).alias("rows_added"),
+                      F.count_if(F.col("old") != F.col("new")).alias("rows_updated"))
+    write_part(counts, f"{path}_changes", number)
+    found = read_current(after.sparkSession, f"{path}_changes", counts.schema).first()
+    log.info("%s: rows added %s, updated %s", path, found["rows_added"], found["rows_updated"])
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order_by) -> DataFrame:
+    """One row per key: the greatest by ``order_by`` (a column or struct)."""
+    cols = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order_by).alias("_r"))
+            .select(*keys, "_r.*"))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -115,15 +149,9 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.option("header", True).csv(path)
 
 
-def export_lines(df: DataFrame, column: str, path: str) -> None:
-    """One value per line, in the frame's order."""
-    df.select(F.col(column).cast("string")).write.text(path)
-
-
 def job_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """A new folder for one run of a job: under ``out_dir`` if given, else under
-    the shared work folder. Runs never write into each other's folders."""
-    import uuid
-
-    root = out_dir.rstrip("/") if out_dir else os.path.join(work_dir(spark), "jobs")
-    return os.path.join(root, name, uuid.uuid4().hex)
+    """Folder of a job's stored tables: always the same one under ``out_dir`` if given, so that
+    runs build on each other, else a new one under the shared work folder."""
+    if out_dir:
+        return os.path.join(out_dir.rstrip("/"), name)
+    return os.path.join(work_dir(spark), "jobs", name, uuid.uuid4().hex)

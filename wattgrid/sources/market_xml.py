@@ -129,7 +129,7 @@ def energy_results(unwrapped: DataFrame) -> DataFrame:
     r = report_rows(unwrapped, "energy")
     e = lambda f: F.col(f"_e.`{f}`")
     return r.select(
-        "payload_id", "market_id", "fetched_at", "run_type", "run_id", "load_scenario",
+        "payload_id", "market_id", "fetched_at", "issue_date", "run_type", "run_id", "load_scenario",
         parse_day_mon_year(e("ResultDate")).alias("forecast_date"),
         parse_int(e("ResultPeriod")).alias("forecast_period"),
         *[parse_number(e(src)).alias(name) for name, src in ENERGY_MEASURES.items()])
@@ -140,7 +140,7 @@ def ancillary_results(unwrapped: DataFrame) -> DataFrame:
     r = report_rows(unwrapped, "ancillary")
     e = lambda f: F.col(f"_e.`{f}`")
     return r.select(
-        "payload_id", "market_id", "fetched_at", "run_id", "pos",
+        "payload_id", "market_id", "fetched_at", "issue_date", "run_id", "pos",
         parse_day_mon_year(e("ResultDate")).alias("forecast_date"),
         parse_int(e("ResultPeriod")).alias("forecast_period"),
         e("AncillaryService").alias("service"),

@@ -29,6 +29,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("payload_id", _L), ("fetched_at", _TS), ("issue_date", _D), ("issue_period", _I),
         ("market_id", _S), ("feed", _S), ("status", _I), ("run_type", _S), ("run_id", _S),
         ("load_scenario", _S), ("body", _S)),
+    "demand_archive": _schema(
+        ("line_id", _L), *[(c, _S) for c in ("series_id", "year", "month", "day", "period", "demand_sum")]),
     "weather_raw": _schema(
         ("payload_id", _L), ("fetched_at", _TS), ("site", _S), ("feed", _S), ("status", _I),
         ("body", _S)),
