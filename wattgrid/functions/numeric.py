@@ -51,7 +51,3 @@ def parse_number(text) -> Column:
     """
     t = F.trim(_col(text))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-
-
-def safe_div(num, den) -> Column:
-    return F.try_divide(_col(num), _col(den))

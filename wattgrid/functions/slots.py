@@ -67,11 +67,6 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
-def date_spine(first, last) -> Column:
-    """Array of every date from first to last inclusive; empty when reversed."""
-    return F.when(_col(first) <= _col(last), F.sequence(_col(first), _col(last))).otherwise(
-        F.array().cast("array<date>"))
-
 
 def calendar_parts(date="date") -> dict[str, Column]:
     """Year, quarter and ISO weekday (1 = Monday .. 7 = Sunday)."""

@@ -82,11 +82,3 @@ def forecast_readings(raw: DataFrame) -> DataFrame:
         "payload_id", "fetched_at", "site", F.round(F.col("_city.coord.lat"), 3).alias("lat"),
         F.round(F.col("_city.coord.lon"), 3).alias("lon"),
         *_reading_fields(r, "3h", F.col("_city.timezone")), r["pop"].alias("pop"))
-
-
-def latest_by_local_time(readings: DataFrame) -> DataFrame:
-    """One reading per (site, date, time): the latest landing (then larger payload_id)."""
-    cols = [c for c in readings.columns if c not in ("site", "date", "time", "payload_id", "fetched_at")]
-    return (readings.groupBy("site", "date", "time")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "payload_id")).alias("_r"))
-            .select("site", "date", "time", "_r.*"))
