@@ -81,6 +81,24 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_lines_of_any_length_are_found_with_a_tenth_of_their_words_changed(spark):
+    pairs = []
+    for n in (4, 10, 20, 30, 45, 60):
+        for _ in range(40):
+            line = _words(n)
+            changed = list(line)
+            for at in RNG.choice(n, max(n // 10, 1), replace=False):
+                changed[at] = changed[at][:2] + "x" + changed[at][3:]
+            pairs.append((" ".join(line), " ".join(changed)))
+    limit = [max(len(a), len(b)) // 10 for a, b in pairs]
+    assert all(sum(x != y for x, y in zip(a, b, strict=True)) <= most for (a, b), most in zip(pairs, limit, strict=True))
+    docs = spark.createDataFrame([(i, t) for k in (0, 1) for i, t in enumerate((p[k] for p in pairs), k * len(pairs))],
+                                 "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert all(texts[i] == a for i, (a, _) in enumerate(pairs))
+    assert sum(texts[i + len(pairs)] == "" for i in range(len(pairs))) >= 0.99 * len(pairs)
+
+
 def test_leaks_are_found_with_changed_and_added_words(spark):
     item, item2 = _words(40), _words(15)
     swapped = [x if k % 11 else "other" for k, x in enumerate(item)]

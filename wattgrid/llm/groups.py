@@ -7,7 +7,8 @@ then still apart is compared pair by pair between groups, so no candidate link i
 
 For items compared as sets, most of these pairs are ruled out before they are made: what no
 other item holds can't be shared, so an item with many such elements has no room for a link.
-The items with the fewest of them serve as further hubs first.
+The items with the fewest of them serve as further hubs first. For other items, those that share
+their keys with the most others do: the original of many altered copies is one.
 """
 
 from __future__ import annotations
@@ -106,14 +107,15 @@ def possible_pairs(bounded: DataFrame, similarity: float) -> DataFrame:
 
 
 def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame], similar: Column,
-                  jaccard: float | None = None, simhash: Column | None = None, max_bits: int = 64) -> DataFrame:
+                  jaccard: float | None = None, brief: Column | None = None,
+                  near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to another one.
 
     ``members`` has a row for each ``node`` (a hash) and ``key``. ``contents`` gets the nodes
     that share a key and returns each with a ``content``; ``similar`` compares ``x`` and ``y``,
     the contents of two nodes. If contents are arrays of hashes that need at least a Jaccard
-    similarity of ``jaccard`` for a link, fewer pairs are compared. So are they if a link allows
-    at most ``max_bits`` different bits between the ``simhash`` of two contents.
+    similarity of ``jaccard`` for a link, fewer pairs are compared. So are they if
+    ``near`` tells from the ``brief`` of two contents, a small part of each, whether a link is possible.
     """
     hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
     keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
@@ -140,11 +142,16 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     groups = connected_groups(verified(shared.select("node", F.explode("hubs").alias("other")).where("node <> other")))
     apart = still_apart(shared.select("node", "key"), groups)
     if jaccard is None:
-        near = F.lit(True)
-        if simhash is not None:
-            apart = apart.join(held.select("node", simhash.alias("simhash")), "node")
-            near = F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) <= max_bits
-        pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.root < y.root").where(near)
+        sizes = apart.groupBy("key").agg(F.count("*").alias("n"))
+        met = apart.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
+        central = apart.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("other"))
+        groups = joined(groups, verified(apart.join(central, "key").where("node <> other")))
+        apart = still_apart(apart.select("node", "key"), groups)
+        possible = F.lit(True)
+        if brief is not None and near is not None:
+            apart = apart.join(held.select("node", brief.alias("brief")), "node")
+            possible = near(F.col("x.brief"), F.col("y.brief"))
+        pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.root < y.root").where(possible)
         return joined(groups, verified(pairs.select("x.node", F.col("y.node").alias("other"))))
     bounded = stored(partner_bounds(apart, held, jaccard).withColumn("step", _step(F.col("size"))), "candidates")
     central = bounded.groupBy("key", "step").agg(F.max_by("node", F.struct(F.col("most") / F.col("size"), "node")).alias("other"))

@@ -1,13 +1,14 @@
 """Fuzzy line deduplication with DataFrame functions only.
 
-Lines are normalised (lower case, no space around them). Each distinct line gets a 64-bit SimHash: every
-distinct word's hash votes on every bit, so no repeated word or separator decides alone. The hash is cut into four blocks, and lines that agree in
-two of them are compared, by the whole hash and then by edit distance; hashes that differ in
-up to two bits always agree in two blocks.
+Lines are normalised (lower case, no space around them). Lines are compared by edit distance
+if they share one of their keys, the smallest hashes among all runs of three words. A changed
+word spoils only the three runs it is in, so lines of any length that differ in up to a tenth
+of their words nearly always share a key. The last words of a line run on into its first ones,
+which gives short lines as many runs as words; those of up to three words use letters instead.
 Of every connected group of similar lines one occurrence stays, the first by document.
 
-The votes are counted in 16 bits for each bit of the hash, four to a number. Lines of more
-than 65,535 different words can overflow them and may then miss lines that are similar but not equal.
+Lines with small changes in most of their words may share no run and are then not compared.
+Long lines are first compared by a SimHash of their words, which rules out most unrelated ones.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from wattgrid.llm.texts import read_documents, stored
 #: Shorter lines recur by chance, so they are left alone.
 MIN_WORDS = 3
 SIMILARITY = 0.9
-#: Lines whose hashes differ in more bits are not compared by edit distance.
-MAX_BITS = 12
+RUN_WORDS = 3
+#: Keys of a line; with a tenth of the words changed, about one pair of long lines in 1,000 shares none of 8.
+KEYS = 8
+#: Lines of at least ``LONG`` letters aren't compared by edit distance if their SimHashes differ in more bits.
+#: A tenth of the words changed flips 9 bits on average and seldom over 18; unrelated lines differ in about 30.
+LONG, MAX_BITS = 64, 20
 
 _LANES = 0x0001000100010001
 
@@ -36,9 +41,29 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("line", F.xxhash64("wording")))
 
 
+def _parts(wording: str) -> Column:
+    """The words of a line, or its letters if it has too few words for different runs."""
+    words = F.split(wording, " ")
+    return F.when(F.size(words) > RUN_WORDS, words).otherwise(F.split(wording, ""))
+
+
+def add_run_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``runs``, up to ``KEYS`` hashes of runs of words, in place of their ``wording``."""
+    parts = lines.withColumn("parts", _parts("wording"))
+
+    def run(part: Column, at: Column) -> Column:
+        return F.xxhash64(part, *[F.get("parts", (at + k) % F.size("parts")) for k in range(1, RUN_WORDS)])
+
+    runs = F.sort_array(F.array_distinct(F.transform("parts", run)))
+    return parts.withColumn("runs", F.slice(runs, 1, KEYS)).drop("parts", "wording")
+
+
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """``line`` and ``simhash`` of distinct lines given as ``line`` and ``wording``."""
-    words = lines.select("line", F.explode(F.array_distinct(F.split("wording", " "))).alias("word"))
+    """``line`` and ``simhash`` of distinct lines given as ``line`` and ``wording``.
+
+    The hash of every distinct word votes on each bit. Votes are counted in 16 bits, four to a number.
+    """
+    words = lines.select("line", F.explode(F.array_distinct(_parts("wording"))).alias("word"))
     votes = [F.sum(F.shiftrightunsigned(F.xxhash64("word"), bit).bitwiseAND(F.lit(_LANES))).alias(f"v{bit}")
              for bit in range(16)]
     counted = words.groupBy("line").agg(F.count("*").alias("n"), *votes)
@@ -51,31 +76,35 @@ def line_hashes(lines: DataFrame) -> DataFrame:
     return counted.select("line", simhash.alias("simhash"))
 
 
-def block_keys(simhash: Column) -> Column:
-    """A key for each two of the four blocks of a hash."""
-    block = [F.shiftrightunsigned(simhash, 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)]
-    pairs = [(i, j) for i in range(4) for j in range(i)]
-    return F.array(*[F.lit(n << 32).cast("long") + F.shiftleft(block[i], 16) + block[j] for n, (i, j) in enumerate(pairs)])
+def _most_edits(length: Column) -> Column:
+    """Edits that leave a line of this length similar."""
+    return F.floor((1 - SIMILARITY) * length + 1e-9).cast("int")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of all lines that repeat another one: document ``key`` and its ``removed`` line numbers."""
     lines = _lines(docs)
-    places = stored(lines.select("line", "doc_id", "key", "place"), "line-places")
-    distinct = lines.groupBy("line").agg(F.min("wording").alias("wording"))
-    hashes = stored(line_hashes(distinct), "line-hashes")
-    members = hashes.select(F.col("line").alias("node"), F.explode(block_keys(F.col("simhash"))).alias("key"))
+    places = stored(add_run_keys(lines), "line-places")
+    runs = places.groupBy("line").agg(*[F.min(F.get("runs", F.lit(k))).alias(f"run{k}") for k in range(KEYS)])
+    members = runs.select(F.col("line").alias("node"), F.explode(F.array(*runs.columns[1:])).alias("key")).where("key is not null")
 
     def wordings(nodes: DataFrame) -> DataFrame:
-        return (distinct.withColumnRenamed("line", "node").join(nodes, "node").join(
-            hashes.withColumnRenamed("line", "node"), "node").select("node", F.struct("wording", "simhash").alias("content")))
-
-    lengths = [F.length("x.wording"), F.length("y.wording")]
-    most = F.floor((1 - SIMILARITY) * F.greatest(*lengths) + 1e-9).cast("int")
-    similar = (F.when(F.abs(lengths[0] - lengths[1]) > most, False)
-               .when(F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) > MAX_BITS, False)
-               .otherwise(F.call_function("levenshtein", F.col("x.wording"), F.col("y.wording"), most) >= 0))
-    groups = group_by_keys(members, wordings, similar, simhash=F.col("content.simhash"), max_bits=MAX_BITS).withColumnRenamed("node", "line")
+        shared = stored(lines.join(nodes.withColumnRenamed("node", "line"), "line")
+                        .groupBy("line").agg(F.min("wording").alias("wording")), "similar-lines")
+        brief = F.struct("simhash", F.length("wording").alias("length"))
+        return shared.join(line_hashes(shared), "line").select(
+            F.col("line").alias("node"), F.struct("wording", brief.alias("brief")).alias("content"))
+
+    def near(x: Column, y: Column) -> Column:
+        longer = F.greatest(x["length"], y["length"])
+        bits = F.bit_count(x["simhash"].bitwiseXOR(y["simhash"]))
+        return (F.abs(x["length"] - y["length"]) <= _most_edits(longer)) & ((longer < LONG) | (bits <= MAX_BITS))
+
+    x, y = F.col("x"), F.col("y")
+    most = _most_edits(F.greatest(x["brief"]["length"], y["brief"]["length"]))
+    similar = F.when(near(x["brief"], y["brief"]),
+                     F.call_function("levenshtein", x["wording"], y["wording"], most) >= 0).otherwise(False)
+    groups = group_by_keys(members, wordings, similar, brief=F.col("content.brief"), near=near).withColumnRenamed("node", "line")
     first = places.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place")).alias("first"))
     first = first.join(groups, "line", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line"))
     kept = first.groupBy("root").agg(F.min("first").alias("kept"))
