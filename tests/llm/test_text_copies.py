@@ -99,6 +99,15 @@ def test_lines_of_any_length_are_found_with_a_tenth_of_their_words_changed(spark
     assert sum(texts[i + len(pairs)] == "" for i in range(len(pairs))) >= 0.99 * len(pairs)
 
 
+def test_lines_with_other_punctuation_are_equal(spark):
+    words = _words(12)
+    # symbols between the words are made up for the test
+    forms = [" ".join(words), ", ".join(words) + ".", " ".join(f"{x}#" for x in words), "\t".join(words), "  ".join(words)]
+    docs = spark.createDataFrame([*enumerate(forms), (5, "* * * *"), (6, "- - - -"), (7, "* * * *")], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert [texts[i] for i in range(8)] == [forms[0], "", "", "", "", "* * * *", "- - - -", ""]
+
+
 def test_leaks_are_found_with_changed_and_added_words(spark):
     item, item2 = _words(40), _words(15)
     swapped = [x if k % 11 else "other" for k, x in enumerate(item)]

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication with DataFrame functions only.
 
-Lines are normalised (lower case, no space around them). Lines are compared by edit distance
+Lines are normalised (lower case, words parted by one space), so equal wording counts as the
+same line whatever its punctuation; only lines without letters and digits keep their symbols. Lines are compared by edit distance
 if they share one of their keys, the smallest hashes among all runs of three words. A changed
 word spoils only the three runs it is in, so lines of any length that differ in up to a tenth
 of their words nearly always share a key. The last words of a line run on into its first ones,
@@ -36,7 +37,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its place: ``line`` hash, normalised ``wording``, document ``key`` and ``place``."""
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
                         F.posexplode(F.split("text", "\n")).alias("place", "wording"))
-    return (split.withColumn("wording", F.lower(F.trim("wording")))
+    plain = F.lower(F.trim("wording"))
+    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return (split.withColumn("wording", F.when(words == "", plain).otherwise(words))
             .where(F.size(F.split("wording", " ", MIN_WORDS)) >= MIN_WORDS)
             .withColumn("line", F.xxhash64("wording")))
 
