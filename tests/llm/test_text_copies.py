@@ -108,6 +108,13 @@ def test_lines_with_other_punctuation_are_equal(spark):
     assert [texts[i] for i in range(8)] == [forms[0], "", "", "", "", "* * * *", "- - - -", ""]
 
 
+def test_long_lines_without_spaces_stay_once(spark):
+    line = "".join(chr(0x4E00 + k) for k in RNG.integers(0, 3000, 60))  # made up, in no language
+    rows = [(1, line), (2, line), (3, line[:30] + "\u4e00" + line[31:]), (4, line[:5]), (5, line[:5])]
+    texts = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts == {1: line, 2: "", 3: "", 4: line[:5], 5: line[:5]}
+
+
 def test_leaks_are_found_with_changed_and_added_words(spark):
     item, item2 = _words(40), _words(15)
     swapped = [x if k % 11 else "other" for k, x in enumerate(item)]

@@ -22,6 +22,10 @@ from wattgrid.llm.texts import read_documents, stored
 
 #: Shorter lines recur by chance, so they are left alone.
 MIN_WORDS = 3
+#: Lines of this length count whatever their number of words, as scripts without spaces have few.
+MIN_LETTERS = 20
+#: With more letters to a word than this, a line is taken to have no spaces between its words.
+WORD_LETTERS = 16
 SIMILARITY = 0.9
 RUN_WORDS = 3
 #: Keys of a line; with a tenth of the words changed, about one pair of long lines in 1,000 shares none of 8.
@@ -40,14 +44,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     plain = F.lower(F.trim("wording"))
     words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     return (split.withColumn("wording", F.when(words == "", plain).otherwise(words))
-            .where(F.size(F.split("wording", " ", MIN_WORDS)) >= MIN_WORDS)
+            .where((F.size(F.split("wording", " ", MIN_WORDS)) >= MIN_WORDS) | (F.length("wording") >= MIN_LETTERS))
             .withColumn("line", F.xxhash64("wording")))
 
 
 def _parts(wording: str) -> Column:
-    """The words of a line, or its letters if it has too few words for different runs."""
+    """The words of a line, or its letters if it has too few words for different runs or no spaces between them."""
     words = F.split(wording, " ")
-    return F.when(F.size(words) > RUN_WORDS, words).otherwise(F.split(wording, ""))
+    spaced = (F.size(words) > RUN_WORDS) & (F.length(wording) <= WORD_LETTERS * F.size(words))
+    return F.when(spaced, words).otherwise(F.split(wording, ""))
 
 
 def add_run_keys(lines: DataFrame) -> DataFrame:
