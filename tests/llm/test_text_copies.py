@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wattgrid.llm import decontamination, groups, lines, near_copies, pieces
 
 RNG = np.random.default_rng(11)
@@ -115,6 +116,14 @@ def test_long_lines_without_spaces_stay_once(spark):
     assert texts == {1: line, 2: "", 3: "", 4: line[:5], 5: line[:5]}
 
 
+def test_clean_documents_stay_beside_leaks_with_their_identifier(spark, tmp_path):
+    item, clean = " ".join(_words(30)), " ".join(_words(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, item), (None, clean), (7, clean), (7, item), (8, None)], "doc_id long, text string")
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, clean), (7, clean), (8, None)}
+
+
 def test_leaks_are_found_with_changed_and_added_words(spark):
     item, item2 = _words(40), _words(15)
     swapped = [x if k % 11 else "other" for k, x in enumerate(item)]
