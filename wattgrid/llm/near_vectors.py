@@ -317,6 +317,7 @@ def compare_members(pairs: DataFrame, members: DataFrame, balls: DataFrame, simi
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(balls.select("node", "size"), "node")
     blocks = members.join(ends.withColumnRenamed("node", "ball"), "ball").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
+    blocks = blocks.repartition("ball", "block")  # else all members of a large ball would be packed by one task
     blocks = stored(blocks.groupBy("ball", "block").agg(F.collect_list("node").alias("nodes"), F.flatten(F.collect_list("unit")).alias("units")),
                     "member-blocks")
     both = pairs.select("a", "b")
