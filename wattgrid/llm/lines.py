@@ -1,15 +1,14 @@
 """Fuzzy line deduplication with DataFrame functions only.
 
-Lines are normalised (lower case, words parted by one space), so equal wording counts as the
-same line whatever its punctuation; only lines without letters and digits keep their symbols. Lines are compared by edit distance
-if they share one of their keys, the smallest hashes among all runs of three words. A changed
-word spoils only the three runs it is in, so lines of any length that differ in up to a tenth
-of their words nearly always share a key. The last words of a line run on into its first ones,
-which gives short lines as many runs as words; those of up to three words use letters instead.
-Of every connected group of similar lines one occurrence stays, the first by document.
+Lines are normalised once: lower case, and one space for every run of characters that are neither
+letters nor digits. So equal wording counts as the same line whatever its punctuation. Every
+distinct line is then cut into parts of a few words, each with its SimHash, and lines that
+have the same SimHash at the same place are compared by edit distance. A changed word spoils only the
+part it is in, and a line that may differ in so many words has more parts than that: one of them is
+whole, by the pigeonhole principle. The first half of a line is cut from its start and the second half from its end,
+so an added or missing word leaves all parts on one side of it in their places.
 
-Lines with small changes in most of their words may share no run and are then not compared.
-Long lines are first compared by a SimHash of their words, which rules out most unrelated ones.
+Of every connected group of similar lines one occurrence stays, the first by document.
 """
 
 from __future__ import annotations
@@ -20,25 +19,20 @@ from pyspark.sql import functions as F
 from wattgrid.llm.groups import group_by_keys
 from wattgrid.llm.texts import read_documents, stored
 
-#: Shorter lines recur by chance, so they are left alone.
-MIN_WORDS = 3
-#: Lines of this length count whatever their number of words, as scripts without spaces have few.
-MIN_LETTERS = 20
-#: With more letters to a word than this, a line is taken to have no spaces between its words.
-WORD_LETTERS = 16
+#: Lines with fewer words and fewer letters recur by chance (headings, list marks), so all of them stay.
+MIN_WORDS, MIN_LETTERS = 3, 20
 SIMILARITY = 0.9
-RUN_WORDS = 3
-#: Keys of a line; with a tenth of the words changed, about one pair of long lines in 1,000 shares none of 8.
-KEYS = 8
-#: Lines of at least ``LONG`` letters aren't compared by edit distance if their SimHashes differ in more bits.
-#: A tenth of the words changed flips 9 bits on average and seldom over 18; unrelated lines differ in about 30.
-LONG, MAX_BITS = 64, 20
+#: Words in a part. Lines of about ``LONG`` words are cut both ways, as their copies can be a little longer or shorter.
+SHORT_PART, LONG_PART, LONG, MARGIN = 3, 9, 24, 3
+#: Lines with fewer words, or with more letters to a word, are cut into parts of ``LONG_PART`` letters instead.
+FEW_WORDS, WORD_LETTERS = 6, 16
+#: Share of the shorter line's parts that two lines need in common to be compared. With a tenth of the words
+#: changed, more than a third of the parts are whole.
+SHARED_PARTS = 0.2
 
-_LANES = 0x0001000100010001
 
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place: ``line`` hash, normalised ``wording``, document ``key`` and ``place``."""
+def normalised_lines(docs: DataFrame) -> DataFrame:
+    """Every line that counts, with its place: ``doc_id``, document ``key``, ``place``, ``wording`` and its hash ``line``."""
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
                         F.posexplode(F.split("text", "\n")).alias("place", "wording"))
     plain = F.lower(F.trim("wording"))
@@ -48,76 +42,88 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("line", F.xxhash64("wording")))
 
 
-def _parts(wording: str) -> Column:
-    """The words of a line, or its letters if it has too few words for different runs or no spaces between them."""
-    words = F.split(wording, " ")
-    spaced = (F.size(words) > RUN_WORDS) & (F.length(wording) <= WORD_LETTERS * F.size(words))
-    return F.when(spaced, words).otherwise(F.split(wording, ""))
+def _majority(values: str, first: Column, step: int = 1) -> Column:
+    """Each bit that most of three numbers in an array have, from place ``first`` on; the first one votes for absent ones."""
+    a = F.get(values, first)
+    b, c = (F.coalesce(F.get(values, first + k * step), a) for k in (1, 2))
+    return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
 
 
-def add_run_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``runs``, up to ``KEYS`` hashes of runs of words, in place of their ``wording``."""
-    parts = lines.withColumn("parts", _parts("wording"))
+def _part_keys(votes: str, size: int) -> Column:
+    """Hashes of the size, end, place and SimHash of every part that ``votes`` holds."""
+    if size == SHORT_PART:
+        return F.transform(votes, lambda vote, k: F.xxhash64(F.lit(votes), F.lit(size), k, vote))
+    places = F.sequence(F.lit(0), F.ceil(F.size(votes) / 3).cast("int") - 1)
+    return F.transform(places, lambda k: F.xxhash64(F.lit(votes), F.lit(size), k, _majority(votes, 3 * k)))
 
-    def run(part: Column, at: Column) -> Column:
-        return F.xxhash64(part, *[F.get("parts", (at + k) % F.size("parts")) for k in range(1, RUN_WORDS)])
 
-    runs = F.sort_array(F.array_distinct(F.transform("parts", run)))
-    return parts.withColumn("runs", F.slice(runs, 1, KEYS)).drop("parts", "wording")
+def add_block_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``keys`` of each ``wording``; similar lines share some of them.
+
+    The 64-bit SimHash of a part is voted on by threes: words in each bit of their hashes, and threes of words in
+    parts of nine.
+    """
+    words, length = F.split("wording", " "), F.length("wording")
+    letters = (F.size(words) < FEW_WORDS) | (length > WORD_LETTERS * F.size(words))
+    parts = F.when(letters, F.split("wording", "")).otherwise(words)
+    hashed = lines.withColumn("letters", letters).withColumn("hashes", F.transform(parts, lambda part: F.xxhash64(part)))
+    count = F.size("hashes")
+    half = F.sequence(F.lit(0), F.floor((count - 1) / 6).cast("int"))
+    voted = hashed.withColumn("from_start", F.transform(half, lambda k: _majority("hashes", 3 * k))).withColumn(
+        "from_end", F.transform(half, lambda k: _majority("hashes", count - 1 - 3 * k, -1)))
+    short, long = (F.concat(*[_part_keys(side, size) for side in ("from_start", "from_end")]) for size in (SHORT_PART, LONG_PART))
+    keys = (F.when(F.col("letters") | (count > LONG + MARGIN), long).when(count < LONG - MARGIN, short)
+            .otherwise(F.concat(short, long)))
+    return voted.withColumn("keys", F.array_distinct(keys)).drop("letters", "hashes", "from_start", "from_end")
+
+
+def _word_signs(wording: str) -> Column:
+    """A line with one character for each word, so that its words can be compared by edit distance.
+
+    There are 52,000 such characters, which all lie below the range that UTF-16 reserves.
+    """
+    digits = F.transform(F.split(wording, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(52_000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
 
 
-def line_hashes(lines: DataFrame) -> DataFrame:
-    """``line`` and ``simhash`` of distinct lines given as ``line`` and ``wording``.
+def similar_lines(x: Column, y: Column) -> Column:
+    """Whether two lines differ in at most a tenth of their words, or in one word more but at most a tenth of their letters.
 
-    The hash of every distinct word votes on each bit. Votes are counted in 16 bits, four to a number.
+    ``x`` and ``y`` have a line's ``wording`` and its word ``signs``.
     """
-    words = lines.select("line", F.explode(F.array_distinct(_parts("wording"))).alias("word"))
-    votes = [F.sum(F.shiftrightunsigned(F.xxhash64("word"), bit).bitwiseAND(F.lit(_LANES))).alias(f"v{bit}")
-             for bit in range(16)]
-    counted = words.groupBy("line").agg(F.count("*").alias("n"), *votes)
-    simhash: Column = F.lit(0).cast("long")
-    for bit in range(16):
-        for lane in range(4):
-            yes = F.shiftrightunsigned(F.col(f"v{bit}"), 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            mark = (1 << (16 * lane + bit)) if 16 * lane + bit < 63 else -(1 << 63)
-            simhash = simhash.bitwiseOR(F.when(2 * yes > F.col("n"), F.lit(mark).cast("long")).otherwise(F.lit(0).cast("long")))
-    return counted.select("line", simhash.alias("simhash"))
+    def most(field: str) -> Column:
+        return F.floor((1 - SIMILARITY) * F.greatest(F.length(x[field]), F.length(y[field])) + 1e-9).cast("int")
 
+    def edits(field: str, limit: Column) -> Column:
+        return F.call_function("levenshtein", x[field], y[field], limit)
 
-def _most_edits(length: Column) -> Column:
-    """Edits that leave a line of this length similar."""
-    return F.floor((1 - SIMILARITY) * length + 1e-9).cast("int")
+    words = edits("signs", most("signs") + 1)
+    return F.when(words < 0, False).when(words <= most("signs"), True).otherwise(edits("wording", most("wording")) >= 0)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of all lines that repeat another one: document ``key`` and its ``removed`` line numbers."""
-    lines = _lines(docs)
-    places = stored(add_run_keys(lines), "line-places")
-    runs = places.groupBy("line").agg(*[F.min(F.get("runs", F.lit(k))).alias(f"run{k}") for k in range(KEYS)])
-    members = runs.select(F.col("line").alias("node"), F.explode(F.array(*runs.columns[1:])).alias("key")).where("key is not null")
+    places = stored(normalised_lines(docs), "line-places")
+    lines = stored(add_block_keys(places.select("line", "wording").dropDuplicates(["line"])), "distinct-lines")
+    members = lines.select(F.col("line").alias("node"), F.explode("keys").alias("key"))
 
     def wordings(nodes: DataFrame) -> DataFrame:
-        shared = stored(lines.join(nodes.withColumnRenamed("node", "line"), "line")
-                        .groupBy("line").agg(F.min("wording").alias("wording")), "similar-lines")
-        brief = F.struct("simhash", F.length("wording").alias("length"))
-        return shared.join(line_hashes(shared), "line").select(
-            F.col("line").alias("node"), F.struct("wording", brief.alias("brief")).alias("content"))
+        brief = F.struct(F.length("wording").alias("length"), "keys")
+        return lines.withColumnRenamed("line", "node").join(nodes, "node").select(
+            "node", F.struct("wording", _word_signs("wording").alias("signs"), brief.alias("brief")).alias("content"))
 
     def near(x: Column, y: Column) -> Column:
-        longer = F.greatest(x["length"], y["length"])
-        bits = F.bit_count(x["simhash"].bitwiseXOR(y["simhash"]))
-        return (F.abs(x["length"] - y["length"]) <= _most_edits(longer)) & ((longer < LONG) | (bits <= MAX_BITS))
-
-    x, y = F.col("x"), F.col("y")
-    most = _most_edits(F.greatest(x["brief"]["length"], y["brief"]["length"]))
-    similar = F.when(near(x["brief"], y["brief"]),
-                     F.call_function("levenshtein", x["wording"], y["wording"], most) >= 0).otherwise(False)
+        shared = F.size(F.array_intersect(x["keys"], y["keys"]))
+        return shared >= SHARED_PARTS * F.least(F.size(x["keys"]), F.size(y["keys"]))
+
+    similar = F.when(near(F.col("x.brief"), F.col("y.brief")), similar_lines(F.col("x"), F.col("y"))).otherwise(False)
     groups = group_by_keys(members, wordings, similar, brief=F.col("content.brief"), near=near).withColumnRenamed("node", "line")
     first = places.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place")).alias("first"))
     first = first.join(groups, "line", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line"))
     kept = first.groupBy("root").agg(F.min("first").alias("kept"))
     affected = first.select("line", "root").join(kept, "root").select("line", "kept.key", "kept.place")
-    again = places.alias("p").join(affected.alias("k"), "line").where("p.key <> k.key or p.place <> k.place")
+    again = places.select("line", "key", "place").alias("p").join(affected.alias("k"), "line").where(
+        "p.key <> k.key or p.place <> k.place")
     return again.groupBy("p.key").agg(F.collect_set("p.place").alias("removed"))
 
 
@@ -125,7 +131,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat another one, in ``text``; all other columns stay as they are.
 
     Uses ``doc_id`` and ``text``. Every row stays, even if all its lines go. Null and empty
-    texts stay as they are. Repeated rows count as one document and are treated alike.
+    texts stay as they are, and so do lines of fewer than three words and twenty letters, copies included.
+    Repeated rows count as one document and are treated alike. An empty table stays empty.
     """
     removed = repeated_lines(docs).select(F.col("key").alias("_key"), F.col("removed").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_removed", place))

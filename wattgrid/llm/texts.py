@@ -13,6 +13,8 @@ from wattgrid.session import fresh_dir
 
 #: Rows whose texts are worked on together; bounds what one task holds beside its input batch.
 ROWS_AT_ONCE = 256
+#: Bytes of texts that Spark hands to a Python worker at once, which a batch of long texts would otherwise exceed.
+BATCH_BYTES = "16m"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +35,7 @@ def add_text_columns(docs: DataFrame, compute: Callable[..., dict[str, list]], a
     column that the DDL string ``added`` declares. If ``key`` names a number column without
     nulls, ``compute`` gets its values as well, and it is replaced too.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     new = T.StructType.fromDDL(added)
     rest = [f for f in docs.schema.fields if f.name not in ("text", key)]
 
