@@ -63,10 +63,10 @@ def horizon_prices(prices: DataFrame, steps: int = 12) -> DataFrame:
 
 
 def latest_catalogues(unwrapped: DataFrame) -> DataFrame:
-    """payload_id of the latest usable catalogue per (market, issue slot, run type, scenario)."""
+    """The latest usable catalogue per (market, issue slot, run type, scenario): its payload_id and fetched_at."""
     cat = unwrapped.where((F.col("feed") == "catalogue") & F.col("usable"))
     return cat.groupBy("market_id", "issue_date", "issue_period", "run_type", "load_scenario").agg(
-        F.max_by("payload_id", landing_order()).alias("payload_id"))
+        F.max(landing_order()).alias("_l")).select("market_id", "issue_date", "issue_period", "run_type", "load_scenario", "_l.*")
 
 
 def selected_runs(unwrapped: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def selected_runs(unwrapped: DataFrame, catalogue: DataFrame) -> DataFrame:
     latest = latest_catalogues(unwrapped)
     step = F.when(F.col("run_type") == "LAR", 1).otherwise(0)
     want = slot_index("issue_date", "issue_period") + step
-    rows = catalogue.select("payload_id", "pos", "run_id", "first_date", "first_period")
-    j = latest.join(rows, "payload_id").where(slot_index("first_date", "first_period") == want)
+    rows = catalogue.select("market_id", "payload_id", "pos", "run_id", "first_date", "first_period")
+    j = latest.join(rows, ["market_id", "payload_id"]).where(slot_index("first_date", "first_period") == want)
     return j.groupBy("market_id", "issue_date", "issue_period", "run_type", "load_scenario").agg(
-        F.min_by("run_id", "pos").alias("run_id"))
+        F.min_by("run_id", "pos").alias("run_id"), F.max(landing_order()).alias("_landed"))
 
 
 def latest_run_responses(unwrapped: DataFrame, feed: str) -> DataFrame:
@@ -92,8 +92,8 @@ def latest_run_responses(unwrapped: DataFrame, feed: str) -> DataFrame:
 
 def run_energy(unwrapped: DataFrame, energy: DataFrame) -> DataFrame:
     """Energy rows of each run from its latest usable response, one per target slot."""
-    latest = latest_run_responses(unwrapped, "energy").select("payload_id")
-    e = energy.join(latest, "payload_id", "left_semi")
+    latest = latest_run_responses(unwrapped, "energy")
+    e = energy.join(latest, ["market_id", "payload_id"], "left_semi")
     return (e.groupBy("market_id", "run_id", "forecast_date", "forecast_period")
             .agg(F.max_by(F.struct(*ENERGY_COLUMNS), "payload_id").alias("_e"))
             .select("market_id", "run_id", "forecast_date", "forecast_period", "_e.*"))
@@ -117,8 +117,8 @@ def ancillary_pivot(ancillary: DataFrame) -> DataFrame:
 
 def run_ancillary(unwrapped: DataFrame, ancillary: DataFrame) -> DataFrame:
     """Pivoted ancillary results of each run from its latest usable response."""
-    latest = latest_run_responses(unwrapped, "ancillary").select("payload_id")
-    return ancillary_pivot(ancillary.join(latest, "payload_id", "left_semi"))
+    latest = latest_run_responses(unwrapped, "ancillary")
+    return ancillary_pivot(ancillary.join(latest, ["market_id", "payload_id"], "left_semi"))
 
 
 def _zero(cols):
@@ -134,8 +134,9 @@ def dispatch_records(prices: DataFrame, runs: DataFrame, energy: DataFrame, anci
     """
     p = issued_prices(prices).where(
         (F.col("date") == F.col("issue_date")) & (F.col("period") == F.col("issue_period")))
+    # catalogues of several scenarios may list runs of one slot: the one that landed last counts
     dpr = runs.where(F.col("run_type") == "DPR").groupBy("market_id", "issue_date", "issue_period").agg(
-        F.min("run_id").alias("run_id"))
+        F.max_by("run_id", "_landed").alias("run_id"))
     e = energy.select("market_id", "run_id", F.col("forecast_date").alias("issue_date"),
                       F.col("forecast_period").alias("issue_period"), "cusep", "transmission_loss",
                       "energy_shortfall", "rlq")
@@ -216,3 +217,52 @@ def lookahead_completeness(expected: DataFrame, lookahead: DataFrame, scenarios=
     rc = F.coalesce("row_count", F.lit(0)).cast("int")
     return j.select("market_id", "date", "period", "load_scenario", rc.alias("row_count"),
                     (rc == steps).alias("complete"))
+
+
+def lookahead_accuracy(lookahead: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """How far look-ahead demand and price lay from the final values, by load scenario and slots ahead.
+
+    Errors are final less look-ahead values. A 0 stands for a missing value in both tables, so it leaves
+    its pair out of that measure.
+    """
+    final = dispatch.select("market_id", F.col("date").alias("forecast_date"), F.col("period").alias("forecast_period"),
+                            *[F.col(m).alias(f"final_{m}") for m in ("demand", "usep")])
+    ahead = slot_index("forecast_date", "forecast_period") - slot_index("date", "period")
+    pairs = lookahead.join(final, ["market_id", "forecast_date", "forecast_period"])
+    measures = []
+    for m in ("demand", "usep"):
+        error = F.when((F.col(m) != 0) & (F.col(f"final_{m}") != 0), F.col(f"final_{m}") - F.col(m))
+        measures += [F.count(error).alias(f"{m}_pairs"), F.avg(error).alias(f"{m}_bias"), F.sqrt(F.avg(error * error)).alias(f"{m}_rmse")]
+    return pairs.groupBy("market_id", "load_scenario", ahead.cast("int").alias("horizon")).agg(*measures)
+
+
+def known_by_day(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Landed rows as each requested day had them at its end, at UTC+8.
+
+    ``requests`` has ``market_id`` and ``repair_date``. Every row is repeated for the requests on the days around its issue date whose end
+    came after it landed. Its ``market_id`` then also names the day, so the operators above keep the views apart.
+    """
+    days = requests.select("market_id", "repair_date", F.explode(F.sequence(
+        F.date_sub("repair_date", 1), F.date_add("repair_date", 1))).alias("issue_date"))
+    ended = F.timestamp_seconds((F.unix_date("repair_date").cast("long") + 1) * 86400 - 8 * 3600)
+    return (rows.join(days, ["market_id", "issue_date"]).where(F.col("fetched_at") < ended)
+            .withColumn("market_id", F.struct("market_id", "repair_date")).select(*rows.columns))
+
+
+def repaired_days(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What every requested day of the dispatch table held before and holds after its repair.
+
+    ``before`` names market and day in ``market_id``, as :func:`known_by_day` does.
+    """
+    def counted(table: DataFrame, name: str) -> DataFrame:
+        return table.where(F.col("period").between(1, 48)).groupBy("market_id", F.col("date").alias("repair_date")).agg(
+            F.count_if(~F.col("is_provisional")).cast("int").alias(f"full_{name}"),
+            F.count_if("is_provisional").cast("int").alias(f"provisional_{name}"))
+
+    seen = before.where(F.col("market_id.repair_date") == F.col("date")).withColumn("market_id", F.col("market_id.market_id"))
+    keys = ["market_id", "repair_date"]
+    found = requests.select(*keys).distinct().join(counted(seen, "before"), keys, "left").join(counted(after, "after"), keys, "left")
+    found = found.fillna(0)
+    return found.select(*keys, "full_before", "provisional_before", "full_after", "provisional_after",
+                        (48 - F.col("full_after") - F.col("provisional_after")).alias("missing_after"),
+                        (F.col("full_after") == 48).alias("repaired"))

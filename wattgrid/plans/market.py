@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattgrid.functions.slots import slot_date, slot_index, slot_period
 from wattgrid.operators import market as mk
+from wattgrid.plans.models import read_repair_list
 from wattgrid.session import work_dir
 from wattgrid.sinks.tables import (
     finished_parts,
@@ -55,6 +56,18 @@ class MarketReports:
         work_dir(spark)
         return cls(mx.unwrap(read_table(spark, base_dir, "market_raw")).checkpoint())
 
+    def known_by_day(self, requests: DataFrame) -> "MarketReports":
+        """The reports as each requested market day had them at its end; ``market_id`` then names both."""
+        names = ("prices", "catalogue", "energy", "ancillary")
+        return MarketReports(mk.known_by_day(self.unwrapped, requests),
+                             {name: mk.known_by_day(getattr(self, name), requests) for name in names})
+
+    def issued_on(self, dates: list[datetime.date]) -> "MarketReports":
+        """Only the reports issued on the given dates."""
+        names = ("prices", "catalogue", "energy", "ancillary")
+        chosen = F.col("issue_date").isin(dates)
+        return MarketReports(self.unwrapped.where(chosen), {name: getattr(self, name).where(chosen) for name in names})
+
     def runs(self) -> DataFrame:
         return mk.selected_runs(self.unwrapped, self.catalogue)
 
@@ -102,12 +115,12 @@ def energy_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ancillary_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ancillary results per run, target slot and listed service."""
-    return MarketReports.load(spark, base_dir).ancillary.drop("issue_date")
+    return MarketReports.load(spark, base_dir).ancillary.drop("issue_date", "fetched_at")
 
 
 def selected_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clearing run feeding the stored tables, per issue slot, run type and scenario."""
-    return MarketReports.load_once(spark, base_dir).runs()
+    return MarketReports.load_once(spark, base_dir).runs().drop("_landed")
 
 
 def dispatch_ancillary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,9 +174,13 @@ def store_responses(raw: DataFrame, folder: str, number: int) -> None:
         write_part(parse(new), f"{folder}/{name}", number, ["issue_date"])
 
 
+def _dates_around(dates: list[datetime.date]) -> list[datetime.date]:
+    return sorted({d + datetime.timedelta(k) for d in dates for k in (-1, 0, 1)})
+
+
 def _reports_around(spark: SparkSession, folder: str, dates: list[datetime.date]) -> MarketReports:
     """Stored reports that rows of the given dates can depend on: those issued a day around them."""
-    near = sorted({d + datetime.timedelta(k) for d in dates for k in (-1, 0, 1)})
+    near = _dates_around(dates)
     unwrapped = mx.unwrap(spark.createDataFrame([], SCHEMAS["market_raw"]))
     schemas = {"landings": unwrapped.schema} | {name: parse(unwrapped).schema for name, parse in PARSERS.items()}
     rows = {name: read_parts(spark, f"{folder}/{name}", schema).where(F.col("issue_date").isin(near))
@@ -180,7 +197,7 @@ def update_market_table(spark: SparkSession, folder: str, name: str, rows: Calla
     responses, so the order in which these arrived doesn't matter.
     """
     path, landings = f"{folder}/{name}", finished_parts(spark, f"{folder}/landings")
-    done = finished_parts(spark, path)
+    done = finished_parts(spark, f"{path}_changes")  # numbered as the responses they came from
     new = [part for number, part in landings.items() if number > max(done, default=-1)]
     issued = SCHEMAS["market_raw"]["issue_date"]
     found = read_parts(spark, f"{folder}/landings", StructType([issued]), new).distinct().collect()
@@ -188,8 +205,9 @@ def update_market_table(spark: SparkSession, folder: str, name: str, rows: Calla
     built = rows(_reports_around(spark, folder, dates)).where(F.col("date").isin(dates))
     if new:
         before = read_current(spark, path, built.schema, "date").where(F.col("date").isin(dates))
-        write_part(built, path, max(landings), ["date"])
-        after = read_parts(spark, path, built.schema, [finished_parts(spark, path)[max(landings)]])
+        number = next_part(spark, path)
+        write_part(built, path, number, ["date"], dates)
+        after = read_parts(spark, path, built.schema, [finished_parts(spark, path)[number]])
         report_changes(before, after, path, keys, max(landings))
     return read_current(spark, path, built.schema, "date")
 
@@ -279,13 +297,46 @@ def repair_dates(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out = d.where(inc | prov).select("market_id", F.col("date").alias("repair_date"), reason.alias("reason"))
     folder = job_dir(spark, "repair_dates", out_dir)
     stored = replace_table(out, f"{folder}/table")
-    lines = stored.select("market_id", F.date_format("repair_date", "yyyy-MM-dd").alias("line"),
-                          "repair_date").repartition("market_id").sortWithinPartitions("market_id", "repair_date")
-    lines.select("market_id", "line").write.partitionBy("market_id").text(
-        new_part_path(f"{folder}/lists", next_part(spark, f"{folder}/lists")))
+    _write_repair_list(stored, f"{folder}/lists")
     return stored
 
 
+def _write_repair_list(days: DataFrame, path: str) -> None:
+    """A text file for each market with its ``repair_date``s in order, as the newest part of ``path``."""
+    lines = days.select("market_id", F.date_format("repair_date", "yyyy-MM-dd").alias("line"),
+                        "repair_date").repartition("market_id").sortWithinPartitions("market_id", "repair_date")
+    lines.select("market_id", "line").write.partitionBy("market_id").text(new_part_path(path, next_part(days.sparkSession, path)))
+
+
+def repair_market_days(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole repair job: rework the requested days of the stored dispatch table with everything landed since.
+
+    Returns what each requested day held at its own end and holds now. Other days of the table stay as
+    they are. The days that still lack a full record of some slot become the next repair list.
+    """
+    folder = job_dir(spark, "repair_market_days", out_dir)
+    requests = replace_table(read_repair_list(spark, base_dir, out_dir), f"{folder}/requests")
+    dates = sorted(r.repair_date for r in requests.select("repair_date").distinct().collect())
+    reports = MarketReports.load_once(spark, base_dir).issued_on(_dates_around(dates))
+    days = requests.withColumnRenamed("repair_date", "date")
+    after = replace_table(reports.dispatch_table().join(days, ["market_id", "date"], "left_semi"), f"{folder}/repaired_rows")
+    report = replace_table(mk.repaired_days(requests, reports.known_by_day(requests).dispatch_table(), after), f"{folder}/report")
+
+    table = f"{job_dir(spark, 'dispatch', out_dir)}/table"
+    stored = read_current(spark, table, after.schema, "date").where(F.col("date").isin(dates))
+    others = stored.join(days, ["market_id", "date"], "left_anti").select(*after.columns)
+    write_part(others.union(after), table, next_part(spark, table), ["date"], dates)
+    _write_repair_list(report.where("not repaired"), f"{folder}/lists")
+    return report
+
+
+def lookahead_accuracy(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole evaluation job: errors of the market's look-ahead demand and price by scenario and slots ahead, stored."""
+    r = MarketReports.load_once(spark, base_dir)
+    return replace_table(mk.lookahead_accuracy(r.lookahead_records(), r.dispatch_records()),
+                         f"{job_dir(spark, 'lookahead_accuracy', out_dir)}/table")
+
+
 # Backfill candidates in priority order: the two slots before as_of, then
 # as_of's period this many days earlier.
 BACKFILL_DAYS_BACK = (11, 10, 7, 6, 5, 4, 3, 2, 1)

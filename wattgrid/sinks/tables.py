@@ -73,10 +73,21 @@ def new_part_path(path: str, number: int) -> str:
     return f"{path}/part={number}/attempt=a{uuid.uuid4().hex}"
 
 
-def write_part(df: DataFrame, path: str, number: int, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as part ``number``, unless that part is complete already."""
-    if number not in finished_parts(df.sparkSession, path):
-        write_table(df, new_part_path(path, number), partition_by)
+def write_part(df: DataFrame, path: str, number: int, partition_by: list[str] | None = None,
+               covers: list | None = None) -> None:
+    """Store ``df`` as part ``number``, unless that part is complete already.
+
+    ``covers`` lists the values of the partition column that the part is about. Those without rows get a folder too,
+    so that the part takes the place of older rows there.
+    """
+    if number in finished_parts(df.sparkSession, path):
+        return
+    folder = new_part_path(path, number)
+    for value in covers or []:
+        mark = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{partition_by[0]}={value}/_covered")
+        fs = mark.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+        fs.create(mark).close()
+    write_table(df, folder, partition_by, "append")
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:

@@ -81,7 +81,7 @@ def unwrap(raw: DataFrame) -> DataFrame:
 def report_rows(unwrapped: DataFrame, feed: str) -> DataFrame:
     """Usable responses of ``feed`` exploded into one row per report element, at any depth, with its 1-based ``pos``."""
     tag, fields = REPORTS[feed]
-    elements = F.regexp_extract_all(_without_prefixes("inner"), F.lit(rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}\s*>"), 0)
+    elements = F.regexp_extract_all(_without_prefixes("inner"), F.lit(rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)"), 0)
     row = F.from_xml("_element", ", ".join(f"`{f}` STRING" for f in fields), _XML_OPTS)
     u = unwrapped.where((F.col("feed") == feed) & F.col("usable"))
     u = u.select(*LANDED_COLUMNS, F.posexplode(elements).alias("pos", "_element"))
