@@ -1,123 +1,175 @@
-"""Fuzzy line deduplication with DataFrame functions only.
+"""Fuzzy line deduplication.
 
-Lines are normalised once: lower case, and one space for every run of characters that are neither
-letters nor digits. So equal wording counts as the same line whatever its punctuation. Every
-distinct line is then cut into parts of a few words, each with its SimHash, and lines that
-have the same SimHash at the same place are compared by edit distance. A changed word spoils only the
-part it is in, and a line that may differ in so many words has more parts than that: one of them is
+Lines are compared without their punctuation and spacing: A-Z count as lower case, and everything between words
+that are made of ASCII letters, digits and other characters is the same. Every line is cut into parts
+of a few words, each with its SimHash, and lines that have the same SimHash at the same place are compared by edit distance. A
+changed word spoils only the part it is in, and a line that may differ in so many words has more parts than that: one of them is
 whole, by the pigeonhole principle. The first half of a line is cut from its start and the second half from its end,
 so an added or missing word leaves all parts on one side of it in their places.
 
-Of every connected group of similar lines one occurrence stays, the first by document.
+Lines are similar if a tenth of their words or fewer were edited. Short lines, and those of scripts without spaces,
+are cut and compared by letters instead. Of every connected group of similar lines one occurrence stays, the first by document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.llm.groups import group_by_keys
-from wattgrid.llm.texts import read_documents, stored
+from wattgrid.llm.texts import BATCH_BYTES, encoded_texts, read_documents, stored
+from wattgrid.llm.words import LETTER_OR_DIGIT, find_words, mix
 
 #: Lines with fewer words and fewer letters recur by chance (headings, list marks), so all of them stay.
 MIN_WORDS, MIN_LETTERS = 3, 20
 SIMILARITY = 0.9
 #: Words in a part. Lines of about ``LONG`` words are cut both ways, as their copies can be a little longer or shorter.
 SHORT_PART, LONG_PART, LONG, MARGIN = 3, 9, 24, 3
-#: Lines with fewer words, or with more letters to a word, are cut into parts of ``LONG_PART`` letters instead.
-FEW_WORDS, WORD_LETTERS = 6, 16
+#: Lines with fewer words, or with more bytes to a word, are cut into letters instead of words.
+FEW_WORDS, WORD_BYTES = 10, 48
 #: Share of the shorter line's parts that two lines need in common to be compared. With a tenth of the words
 #: changed, more than a third of the parts are whole.
 SHARED_PARTS = 0.2
-
-
-def normalised_lines(docs: DataFrame) -> DataFrame:
-    """Every line that counts, with its place: ``doc_id``, document ``key``, ``place``, ``wording`` and its hash ``line``."""
-    split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
-                        F.posexplode(F.split("text", "\n")).alias("place", "wording"))
-    plain = F.lower(F.trim("wording"))
-    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    return (split.withColumn("wording", F.when(words == "", plain).otherwise(words))
-            .where((F.size(F.split("wording", " ", MIN_WORDS)) >= MIN_WORDS) | (F.length("wording") >= MIN_LETTERS))
-            .withColumn("line", F.xxhash64("wording")))
-
-
-def _majority(values: str, first: Column, step: int = 1) -> Column:
-    """Each bit that most of three numbers in an array have, from place ``first`` on; the first one votes for absent ones."""
-    a = F.get(values, first)
-    b, c = (F.coalesce(F.get(values, first + k * step), a) for k in (1, 2))
-    return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
-
-
-def _part_keys(votes: str, size: int) -> Column:
-    """Hashes of the size, end, place and SimHash of every part that ``votes`` holds."""
-    if size == SHORT_PART:
-        return F.transform(votes, lambda vote, k: F.xxhash64(F.lit(votes), F.lit(size), k, vote))
-    places = F.sequence(F.lit(0), F.ceil(F.size(votes) / 3).cast("int") - 1)
-    return F.transform(places, lambda k: F.xxhash64(F.lit(votes), F.lit(size), k, _majority(votes, 3 * k)))
-
-
-def add_block_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with the ``keys`` of each ``wording``; similar lines share some of them.
-
-    The 64-bit SimHash of a part is voted on by threes: words in each bit of their hashes, and threes of words in
-    parts of nine.
-    """
-    words, length = F.split("wording", " "), F.length("wording")
-    letters = (F.size(words) < FEW_WORDS) | (length > WORD_LETTERS * F.size(words))
-    parts = F.when(letters, F.split("wording", "")).otherwise(words)
-    hashed = lines.withColumn("letters", letters).withColumn("hashes", F.transform(parts, lambda part: F.xxhash64(part)))
-    count = F.size("hashes")
-    half = F.sequence(F.lit(0), F.floor((count - 1) / 6).cast("int"))
-    voted = hashed.withColumn("from_start", F.transform(half, lambda k: _majority("hashes", 3 * k))).withColumn(
-        "from_end", F.transform(half, lambda k: _majority("hashes", count - 1 - 3 * k, -1)))
-    short, long = (F.concat(*[_part_keys(side, size) for side in ("from_start", "from_end")]) for size in (SHORT_PART, LONG_PART))
-    keys = (F.when(F.col("letters") | (count > LONG + MARGIN), long).when(count < LONG - MARGIN, short)
-            .otherwise(F.concat(short, long)))
-    return voted.withColumn("keys", F.array_distinct(keys)).drop("letters", "hashes", "from_start", "from_end")
-
-
-def _word_signs(wording: str) -> Column:
-    """A line with one character for each word, so that its words can be compared by edit distance.
-
-    There are 52,000 such characters, which all lie below the range that UTF-16 reserves.
-    """
-    digits = F.transform(F.split(wording, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(52_000)) + 256), 4, "0"))
-    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
-
-
-def similar_lines(x: Column, y: Column) -> Column:
-    """Whether two lines differ in at most a tenth of their words, or in one word more but at most a tenth of their letters.
-
-    ``x`` and ``y`` have a line's ``wording`` and its word ``signs``.
-    """
-    def most(field: str) -> Column:
-        return F.floor((1 - SIMILARITY) * F.greatest(F.length(x[field]), F.length(y[field])) + 1e-9).cast("int")
-
-    def edits(field: str, limit: Column) -> Column:
-        return F.call_function("levenshtein", x[field], y[field], limit)
-
-    words = edits("signs", most("signs") + 1)
-    return F.when(words < 0, False).when(words <= most("signs"), True).otherwise(edits("wording", most("wording")) >= 0)
+#: Characters that stand for words in comparisons: all those of two bytes. Two words share one by chance once in 1,920 times.
+SIGNS = 1920
+#: Words and parts worked on at once.
+WORDS_AT_ONCE, PARTS_AT_ONCE = 200_000, 20_000
+
+
+def _letters(wording: bytes) -> np.ndarray:
+    return mix(np.frombuffer(wording.decode("utf-8", "replace").lower().encode("utf-32-le"), np.uint32).astype(np.uint64))
+
+
+def text_lines(text: bytes | None) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """Place of every line that counts, the hashes of its words or letters, and which of the two they are."""
+    text = text or b""
+    words = find_words(text, LETTER_OR_DIGIT)
+    ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), len(text))
+    last = np.searchsorted(words.starts, ends)
+    begin = first = 0
+    for place, (end, upto) in enumerate(zip(ends.tolist(), last.tolist(), strict=True)):
+        count = upto - first
+        if count >= FEW_WORDS and words.ends[upto - 1] - words.starts[first] <= WORD_BYTES * count:
+            yield place, words.hashes[first:upto], False
+        elif end > begin:
+            spans = zip(words.starts[first:upto].tolist(), words.ends[first:upto].tolist(), strict=True)
+            wording = b" ".join(text[a:b] for a, b in spans) if count else text[begin:end].strip()  # only symbols
+            letters = _letters(wording)
+            if len(letters) and (len(letters) >= MIN_LETTERS or len(wording.split(b" ", MIN_WORDS)) >= MIN_WORDS):
+                yield place, letters, True
+        begin, first = end + 1, upto
+
+
+def simhashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit SimHash of every span of ``hashes``: each bit is the one that more than half of them have."""
+    found = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), PARTS_AT_ONCE):
+        a, b = starts[at:at + PARTS_AT_ONCE], ends[at:at + PARTS_AT_ONCE]
+        votes = np.zeros((len(a), 64), np.uint8)
+        for k in range(int((b - a).max())):
+            value = np.where(a + k < b, hashes[np.minimum(a + k, b - 1)], np.uint64(0))
+            votes += np.unpackbits(value.view(np.uint8).reshape(-1, 8), axis=1)
+        found[at:at + PARTS_AT_ONCE] = np.packbits(2 * votes > (b - a)[:, None], axis=1).view(np.uint64).ravel()
+    return found
+
+
+def _part_keys(hashes: np.ndarray, first: np.ndarray, count: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the line and key of every part of ``size`` elements, for lines given by their first element and length."""
+    parts = (count - 1) // (2 * size) + 1
+    line = np.repeat(np.arange(len(first)), parts)
+    k = np.arange(len(line)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin, end = first[line], (first + count)[line]
+    starts = np.concatenate([begin + k * size, np.maximum(end - (k + 1) * size, begin)])
+    ends = np.concatenate([np.minimum(begin + (k + 1) * size, end), end - k * size])
+    place = np.concatenate([2 * k, 2 * k + 1]).astype(np.uint64) * np.uint64(16) + np.uint64(size)
+    return np.concatenate([line, line]), mix(simhashes(hashes, starts, ends) ^ mix(place))
+
+
+def line_keys(hashes: np.ndarray, count: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all lines one after another, and how many each has; similar lines share some of them."""
+    first = np.cumsum(count) - count
+    found = []
+    for size, chosen in ((SHORT_PART, ~letters & (count <= LONG + MARGIN)), (LONG_PART, letters | (count >= LONG - MARGIN))):
+        which = np.flatnonzero(chosen)
+        line, keys = _part_keys(hashes, first[which], count[which], size)
+        found.append((which[line], keys))
+    line, keys = (np.concatenate(side) for side in zip(*found, strict=True))
+    order = np.argsort(line, kind="stable")
+    return keys[order], np.bincount(line, minlength=len(count))
+
+
+def _signs(hashes: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Every line as a string with one character of two bytes for each element."""
+    sign = (hashes % np.uint64(SIGNS)).astype(np.uint16) + 0x80
+    data = np.column_stack([0xC0 | sign >> 6, 0x80 | sign & 0x3F]).astype(np.uint8)
+    offsets = np.append(0, np.cumsum(2 * count)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(count), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[tuple[int, int, np.ndarray, bool]] = []
+    size = 0
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text, place, elements, letters = zip(*waiting, strict=True)
+        count, hashes = np.array([len(e) for e in elements]), np.concatenate(elements)
+        # equal lines have equal elements in the same order
+        order = np.arange(len(hashes)) - np.repeat(np.cumsum(count) - count, count)
+        line = mix(np.add.reduceat(mix(hashes ^ mix(order)), np.cumsum(count) - count) ^ np.array(letters, np.uint64))
+        keys, keys_of = line_keys(hashes, count, np.array(letters))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(keys_of)), pa.int32()), pa.array(keys.view(np.int64)))
+        found = {"place": pa.array(place, pa.int32()), "line": pa.array(line.view(np.int64)), "signs": _signs(hashes, count), "keys": lists}
+        kept = batch.select(["doc_id", "key"]).take(pa.array(text))
+        return pa.RecordBatch.from_arrays([*kept.columns, *found.values()], names=["doc_id", "key", *found])
+
+    for batch in batches:
+        for at, text in enumerate(encoded_texts(batch.column("text"))):
+            for place, elements, letters in text_lines(text):
+                waiting.append((at, place, elements, letters))
+                size += len(elements)
+                if size > WORDS_AT_ONCE:
+                    yield rows(batch)
+                    waiting.clear()
+                    size = 0
+        if waiting:
+            yield rows(batch)
+            waiting.clear()
+            size = 0
+
+
+def document_lines(docs: DataFrame) -> DataFrame:
+    """Every line that counts: ``doc_id``, document ``key``, ``place``, hash ``line``, its ``signs`` and its ``keys``."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(
+        _line_rows, f"doc_id {kind}, key long, place int, line long, signs string, keys array<long>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of all lines that repeat another one: document ``key`` and its ``removed`` line numbers."""
-    places = stored(normalised_lines(docs), "line-places")
-    lines = stored(add_block_keys(places.select("line", "wording").dropDuplicates(["line"])), "distinct-lines")
-    members = lines.select(F.col("line").alias("node"), F.explode("keys").alias("key"))
+    places = stored(document_lines(docs), "line-places")
+    every = places.select(F.col("line").alias("node"), F.explode("keys").alias("key"))
+    shared = every.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = stored(every.join(shared.select("key"), "key", "left_semi").select("node", "key").distinct(), "line-keys")
+
+    def contents(nodes: DataFrame) -> DataFrame:
+        used = places.withColumnRenamed("line", "node").join(nodes, "node").dropDuplicates(["node"])
+        return used.select("node", F.struct("signs", F.struct(F.length("signs").alias("length"), "keys").alias("brief")).alias("content"))
 
-    def wordings(nodes: DataFrame) -> DataFrame:
-        brief = F.struct(F.length("wording").alias("length"), "keys")
-        return lines.withColumnRenamed("line", "node").join(nodes, "node").select(
-            "node", F.struct("wording", _word_signs("wording").alias("signs"), brief.alias("brief")).alias("content"))
+    def most(x: Column, y: Column) -> Column:
+        return F.floor((1 - SIMILARITY) * F.greatest(x["length"], y["length"]) + 1e-9).cast("int")
 
     def near(x: Column, y: Column) -> Column:
-        shared = F.size(F.array_intersect(x["keys"], y["keys"]))
-        return shared >= SHARED_PARTS * F.least(F.size(x["keys"]), F.size(y["keys"]))
+        common = F.size(F.array_intersect(x["keys"], y["keys"]))
+        return (F.abs(x["length"] - y["length"]) <= most(x, y)) & (common >= SHARED_PARTS * F.least(F.size(x["keys"]), F.size(y["keys"])))
 
-    similar = F.when(near(F.col("x.brief"), F.col("y.brief")), similar_lines(F.col("x"), F.col("y"))).otherwise(False)
-    groups = group_by_keys(members, wordings, similar, brief=F.col("content.brief"), near=near).withColumnRenamed("node", "line")
+    x, y = F.col("x.brief"), F.col("y.brief")
+    similar = F.when(near(x, y), F.call_function("levenshtein", F.col("x.signs"), F.col("y.signs"), most(x, y)) >= 0).otherwise(False)
+    groups = group_by_keys(members, contents, similar, brief=F.col("content.brief"), near=near).withColumnRenamed("node", "line")
     first = places.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place")).alias("first"))
     first = first.join(groups, "line", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "line"))
     kept = first.groupBy("root").agg(F.min("first").alias("kept"))
