@@ -28,12 +28,11 @@ from wattgrid.llm.words import LETTER_OR_DIGIT, find_words, mix
 MIN_WORDS, MIN_LETTERS = 3, 20
 SIMILARITY = 0.9
 #: Words in a part. Lines of about ``LONG`` words are cut both ways, as their copies can be a little longer or shorter.
-SHORT_PART, LONG_PART, LONG, MARGIN = 3, 9, 24, 3
+SHORT_PART, LONG_PART, LONG, MARGIN = 3, 7, 24, 3
 #: Lines with fewer words, or with more bytes to a word, are cut into letters instead of words.
 FEW_WORDS, WORD_BYTES = 10, 48
-#: Share of the shorter line's parts that two lines need in common to be compared. With a tenth of the words
-#: changed, more than a third of the parts are whole.
-SHARED_PARTS = 0.2
+#: Numbers of 64 bits in which the elements of a line leave a mark each.
+MARKS = 4
 #: Characters that stand for words in comparisons: all those of two bytes. Two words share one by chance once in 1,920 times.
 SIGNS = 1920
 #: Words and parts worked on at once.
@@ -110,6 +109,15 @@ def _signs(hashes: np.ndarray, count: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(count), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _marks(hashes: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Bits set by the elements of every line. Each edit of a line changes two of them at most."""
+    bit = np.uint64(1) << (hashes & np.uint64(63))
+    number = (hashes >> np.uint64(6)) % np.uint64(MARKS)
+    first = np.cumsum(count) - count
+    marks = np.column_stack([np.bitwise_or.reduceat(np.where(number == k, bit, np.uint64(0)), first) for k in range(MARKS)])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1) * MARKS, pa.int32()), pa.array(marks.ravel().view(np.int64)))
+
+
 def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[tuple[int, int, np.ndarray, bool]] = []
     size = 0
@@ -122,7 +130,8 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line = mix(np.add.reduceat(mix(hashes ^ mix(order)), np.cumsum(count) - count) ^ np.array(letters, np.uint64))
         keys, keys_of = line_keys(hashes, count, np.array(letters))
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(keys_of)), pa.int32()), pa.array(keys.view(np.int64)))
-        found = {"place": pa.array(place, pa.int32()), "line": pa.array(line.view(np.int64)), "signs": _signs(hashes, count), "keys": lists}
+        found = {"place": pa.array(place, pa.int32()), "line": pa.array(line.view(np.int64)), "signs": _signs(hashes, count),
+                 "marks": _marks(hashes, count), "keys": lists}
         kept = batch.select(["doc_id", "key"]).take(pa.array(text))
         return pa.RecordBatch.from_arrays([*kept.columns, *found.values()], names=["doc_id", "key", *found])
 
@@ -142,11 +151,11 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Every line that counts: ``doc_id``, document ``key``, ``place``, hash ``line``, its ``signs`` and its ``keys``."""
+    """Every line that counts: ``doc_id``, document ``key``, ``place``, hash ``line``, its ``signs``, ``marks`` and ``keys``."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(
-        _line_rows, f"doc_id {kind}, key long, place int, line long, signs string, keys array<long>")
+        _line_rows, f"doc_id {kind}, key long, place int, line long, signs string, marks array<long>, keys array<long>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -157,15 +166,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = stored(every.join(shared.select("key"), "key", "left_semi").select("node", "key").distinct(), "line-keys")
 
     def contents(nodes: DataFrame) -> DataFrame:
-        used = places.withColumnRenamed("line", "node").join(nodes, "node").dropDuplicates(["node"])
-        return used.select("node", F.struct("signs", F.struct(F.length("signs").alias("length"), "keys").alias("brief")).alias("content"))
+        brief = F.struct(F.length("signs").alias("length"), "marks").alias("brief")
+        used = places.select(F.col("line").alias("node"), "key", F.struct("signs", brief).alias("content")).join(nodes, "node")
+        # dealt out anew, so that no task gets all copies of a frequent line
+        return used.repartition("node", "key").dropDuplicates(["node"]).select("node", "content")
 
     def most(x: Column, y: Column) -> Column:
         return F.floor((1 - SIMILARITY) * F.greatest(x["length"], y["length"]) + 1e-9).cast("int")
 
     def near(x: Column, y: Column) -> Column:
-        common = F.size(F.array_intersect(x["keys"], y["keys"]))
-        return (F.abs(x["length"] - y["length"]) <= most(x, y)) & (common >= SHARED_PARTS * F.least(F.size(x["keys"]), F.size(y["keys"])))
+        differing = sum((F.bit_count(x["marks"][k].bitwiseXOR(y["marks"][k])) for k in range(MARKS)), F.lit(0))
+        return (F.abs(x["length"] - y["length"]) <= most(x, y)) & (differing <= 2 * most(x, y))
 
     x, y = F.col("x.brief"), F.col("y.brief")
     similar = F.when(near(x, y), F.call_function("levenshtein", F.col("x.signs"), F.col("y.signs"), most(x, y)) >= 0).otherwise(False)
