@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from wattgrid.operators.series import lag_correlations
 from wattgrid.plans import analysis, demand
 
 
@@ -41,6 +42,31 @@ def test_seasonal_decompose(spark, small_dir, odd_dir, which):
     assert len(got) == expected_rows
 
 
+@pytest.mark.parametrize("kind", ["seasonal", "flat start", "flat end", "spike", "constant", "short", "single"])
+def test_lag_correlations_match_each_lag_on_its_own(kind):
+    rng = np.random.default_rng(5)
+    x = 4000 + 500 * np.sin(np.arange(900) / 7) + rng.normal(0, 20, 900)
+    if kind == "flat start":
+        x[:400] = 4000.1
+    elif kind == "flat end":
+        x[300:] = 4000.1
+    elif kind == "spike":
+        x[450] = 1e7
+    elif kind == "constant":
+        x[:] = 0.1
+    elif kind in ("short", "single"):
+        x = x[:3 if kind == "short" else 1]
+    found = lag_correlations(x, 1599)
+    assert len(found) == len(x) - 1
+    for k, r in enumerate(found, 1):
+        a, b = x[:-k], x[k:]
+        if np.ptp(a) == 0 or np.ptp(b) == 0:
+            assert np.isnan(r)
+        else:
+            a, b = a - a.mean(), b - b.mean()
+            assert abs(r - a @ b / np.sqrt((a @ a) * (b @ b))) < 1e-9
+
+
 def _adf(x):
     """(used_lag, t-ratio of the lagged level) with AIC lag choice on a common sample."""
     n = len(x)

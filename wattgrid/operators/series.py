@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,31 +22,51 @@ ACF_SCHEMA = T.StructType([
     T.StructField("pairs", T.LongType()), T.StructField("acf", T.DoubleType())])
 
 
+#: Sums below this share of a series' whole variation lose too many digits in differences and are added up directly.
+_SMALL_SHARE = 1e-4
+
+
+def lag_correlations(x: np.ndarray, max_lag: int) -> np.ndarray:
+    """Correlation of ``x`` with itself at lags 1 to ``max_lag``, NaN where a side is constant or has one value.
+
+    One Fourier transform gives the products at all lags, and running sums give the mean and
+    variation of each side.
+    """
+    n = len(x)
+    lags = np.arange(1, min(max_lag, n - 1) + 1)
+    if not len(lags):
+        return np.empty(0)
+    changes = np.flatnonzero(np.diff(x))
+    x = x - x.mean()
+    size = 1 << (n + len(lags)).bit_length()
+    spectrum = np.fft.rfft(x, size)
+    products = np.fft.irfft(spectrum * spectrum.conj(), size)[lags]
+    sums, squares = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(x * x))
+    pairs = n - lags
+    first, last = sums[pairs], sums[n] - sums[lags]
+    varied = [squares[pairs] - first * first / pairs, squares[n] - squares[lags] - last * last / pairs]
+    constant = (pairs <= changes[0] + 1) | (lags > changes[-1]) if len(changes) else np.full(len(lags), True)
+    small = constant | (np.minimum(*varied) < _SMALL_SHARE * squares[n])
+    found = (products - first * last / pairs) / np.sqrt(np.where(small, 1, varied[0] * varied[1]))
+    for k in lags[small & ~constant]:
+        a, b = x[:n - k] - x[:n - k].mean(), x[k:] - x[k:].mean()
+        found[k - 1] = a @ b / math.sqrt((a @ a) * (b @ b))
+    return np.where(constant, np.nan, found)
+
+
 def _acf_group(max_lag: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("slot")
-        x = pdf["value"].to_numpy(dtype=float)
-        n = len(x)
-        lags = np.arange(1, min(max_lag, n - 1) + 1, dtype=np.int32)
-        acf = np.full(len(lags), np.nan)
-        for i, k in enumerate(lags):
-            if n - k < 2:
-                continue
-            a = x[: n - k] - x[: n - k].mean()
-            b = x[k:] - x[k:].mean()
-            saa, sbb = float(a @ a), float(b @ b)
-            if saa > 0 and sbb > 0:
-                acf[i] = float(a @ b) / math.sqrt(saa * sbb)
-        return pd.DataFrame({"series_id": pdf["series_id"].iat[0] if n else None, "lag": lags,
-                             "pairs": (n - lags).astype("int64"), "acf": acf})
+        acf = lag_correlations(pdf.sort_values("slot")["value"].to_numpy(dtype=float), max_lag)
+        lags = np.arange(1, len(acf) + 1, dtype=np.int32)
+        return pd.DataFrame({"series_id": pdf["series_id"].iat[0], "lag": lags,
+                             "pairs": (len(pdf) - lags).astype("int64"), "acf": acf})
     return run
 
 
 def autocorrelation(series: DataFrame, max_lag: int = 1599) -> DataFrame:
     """Pearson correlation of (x_i, x_{i+k}) for k = 1..max_lag (k < n), each side with its own mean.
 
-    One grouped task per series computes every lag with vectorised dot
-    products; no pair rows are materialised.
+    One grouped task per series computes all lags at once; no pair rows are materialised.
     """
     s = series.select("series_id", slot_index().alias("slot"), "value")
     out = s.groupBy("series_id").applyInPandas(_acf_group(max_lag), ACF_SCHEMA)
@@ -61,34 +81,36 @@ def best_lookback(acf: DataFrame, min_lag: int = 10) -> DataFrame:
         "series_id", F.col("b.lag").alias("best_lag"), F.col("b.acf").alias("best_acf"))
 
 
-def _decompose_one(s: DataFrame, m: int) -> DataFrame:
-    half = m // 2
-    w = Window.partitionBy("series_id").orderBy("slot")
-    full = F.sum("value").over(w.rowsBetween(-half, half))
-    ends = F.lag("value", half).over(w) + F.lead("value", half).over(w)
-    t = (s.withColumn("_i", F.row_number().over(w) - 1)
-         .withColumn("_n", F.count("*").over(Window.partitionBy("series_id")))
-         .where(F.col("_n") >= 2 * m)
-         .withColumn("trend", (full - 0.5 * ends) / m))
-    valid = (F.col("_i") >= half) & (F.col("_i") <= F.col("_n") - 1 - half)
-    t = t.withColumn("trend", F.when(valid, F.col("trend"))).withColumn("_phase", F.pmod(F.col("_i"), F.lit(m)))
-    phase_means = (t.where(F.col("trend").isNotNull())
-                   .groupBy("series_id", "_phase").agg(F.avg(F.col("value") - F.col("trend")).alias("_pm")))
-    centred = phase_means.withColumn(
-        "seasonal", F.col("_pm") - F.avg("_pm").over(Window.partitionBy("series_id")))
-    out = t.join(centred.select("series_id", "_phase", "seasonal"), ["series_id", "_phase"], "left")
-    return out.select("series_id", F.lit(m).alias("m"), "date", "period", "value", "trend", "seasonal",
-                      (F.col("value") - F.col("trend") - F.col("seasonal")).alias("resid"))
-
-
 def seasonal_decompose(series: DataFrame, periods=(48, 336)) -> DataFrame:
-    """Additive decomposition: centred 2-by-m moving-average trend, phase-mean seasonal, residual."""
-    s = series.select("series_id", "date", "period", "value", slot_index().alias("slot"))
-    parts = [_decompose_one(s, m) for m in periods]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Additive decomposition: centred 2-by-m moving-average trend, phase-mean seasonal, residual.
+
+    Moving sums are differences of one running sum, so the work per row is the same for every
+    period. Values are centred on their series' mean first, which keeps the running sum small.
+    """
+    whole = Window.partitionBy("series_id")
+    ordered = whole.orderBy("slot")
+
+    def trend(m: int) -> Column:
+        """Null where fewer than half of ``m`` rows come before or after."""
+        half = m // 2
+        inside = F.lead("_sum", half).over(ordered) - F.lag("_sum", half + 1, 0.0).over(ordered)
+        ends = F.lag("_centred", half).over(ordered) + F.lead("_centred", half).over(ordered)
+        return F.col("_mean") + (inside - 0.5 * ends) / m
+
+    s = (series.select("series_id", "date", "period", "value", slot_index().alias("slot"))
+         .withColumns({"_mean": F.avg("value").over(whole), "_n": F.count("*").over(whole), "_i": F.row_number().over(ordered) - 1})
+         .withColumn("_centred", F.col("value") - F.col("_mean"))
+         .withColumn("_sum", F.sum("_centred").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+         .withColumns({f"_trend_{m}": trend(m) for m in periods}))
+    trends = F.array(*[F.struct(F.lit(m).alias("m"), F.col(f"_trend_{m}").alias("trend")) for m in periods])
+    t = (s.select("series_id", "date", "period", "value", "_n", "_i", F.inline(trends)).where("_n >= 2 * m")
+         .withColumn("_phase", F.pmod("_i", "m")))
+    phase_means = t.groupBy("series_id", "m", "_phase").agg(F.avg(F.col("value") - F.col("trend")).alias("_pm"))
+    seasonal = phase_means.select("series_id", "m", "_phase", (
+        F.col("_pm") - F.avg("_pm").over(Window.partitionBy("series_id", "m"))).alias("seasonal"))
+    return t.join(seasonal, ["series_id", "m", "_phase"]).select(
+        "series_id", "m", "date", "period", "value", "trend", "seasonal",
+        (F.col("value") - F.col("trend") - F.col("seasonal")).alias("resid"))
 
 
 # MacKinnon (1994) response-surface coefficients for the p-value of the
