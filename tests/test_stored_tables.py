@@ -74,3 +74,36 @@ def test_a_later_landing_updates_stored_rows(spark, small_dir, tmp_path):
     table = supply.load_facility_register(spark, str(tmp_path), str(tmp_path / "out"))
     changes = spark.read.parquet(str(tmp_path / "out/capacity/table_changes")).orderBy("part").collect()
     assert changes[1]["rows_updated"] == table.count() > 0 and changes[1]["rows_added"] == 0
+
+
+def test_merged_parts_take_the_place_of_all_others(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), spark.range(0).schema
+    for number in range(4):
+        tables.write_part(spark.range(number, number + 2), path, number)
+        tables.merge_parts(spark, path, schema, lambda rows: rows.distinct(), 3)
+    assert list(tables.finished_parts(spark, path)) == [3] and tables.next_part(spark, path) == 4
+    tables.write_part(spark.range(9), path, 3)  # a repeated batch
+    assert sorted(r.id for r in tables.read_parts(spark, path, schema).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_parts_open_only_the_dates_asked_for(spark, tmp_path):
+    path, next_day = str(tmp_path / "table"), DAY + dt.timedelta(1)
+    rows = spark.createDataFrame([(1, DAY), (2, next_day), (3, None)], "n int, date date")
+    tables.write_part(rows, path, 0, ["date"])
+    tables.write_part(rows.where("n = 1"), path, 1, ["date"], [next_day])
+    found = tables.read_values(spark, path, rows.schema, "date", [DAY])
+    assert [r.n for r in found.collect()] == [1, 1] and all("date=2024-05-01" in f for f in found.inputFiles())
+    assert sorted(r.n for r in tables.read_current(spark, path, rows.schema, "date").collect()) == [1, 3]
+    assert tables.read_values(spark, path, rows.schema, "date", []).isEmpty()
+
+
+def test_two_jobs_cannot_store_the_same_part_unnoticed(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), spark.range(3)
+
+    def write_late(folder):
+        tables.write_part(rows, path, 0)
+        rows.write.parquet(folder)
+
+    with pytest.raises(RuntimeError, match="another job"):
+        tables.add_part(spark, path, 0, write_late)
+    assert tables.read_current(spark, path, rows.schema).count() == 3

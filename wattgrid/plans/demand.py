@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators import archive, calendar, netdemand, readings
-from wattgrid.sinks.tables import export_csv, job_dir, new_part_path, next_part, replace_table, upsert_table
+from wattgrid.sinks.tables import export_csv, job_dir, replace_table, upsert_table
 from wattgrid.sources.tables import read_table
 
 
@@ -77,8 +77,7 @@ def prepare_net_demand(spark: SparkSession, base_dir: str, after=None, before=No
     nd = net_demand(spark, base_dir, after, before)
     folder = job_dir(spark, "net_demand", out_dir)
     stored = replace_table(nd, f"{folder}/table", ["date"]).select(*netdemand.NET_COLUMNS)
-    export_csv(stored.repartition("series_id").sortWithinPartitions("series_id", "date", "period"),
-               new_part_path(f"{folder}/csv", next_part(spark, f"{folder}/csv")))
+    export_csv(stored.repartition("series_id").sortWithinPartitions("series_id", "date", "period"), f"{folder}/csv")
     return stored
 
 

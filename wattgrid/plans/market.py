@@ -14,12 +14,13 @@ from wattgrid.operators import market as mk
 from wattgrid.plans.models import read_repair_list
 from wattgrid.session import work_dir
 from wattgrid.sinks.tables import (
+    add_part,
     finished_parts,
     job_dir,
-    new_part_path,
     next_part,
     read_current,
     read_parts,
+    read_values,
     replace_table,
     report_changes,
     write_part,
@@ -183,8 +184,7 @@ def _reports_around(spark: SparkSession, folder: str, dates: list[datetime.date]
     near = _dates_around(dates)
     unwrapped = mx.unwrap(spark.createDataFrame([], SCHEMAS["market_raw"]))
     schemas = {"landings": unwrapped.schema} | {name: parse(unwrapped).schema for name, parse in PARSERS.items()}
-    rows = {name: read_parts(spark, f"{folder}/{name}", schema).where(F.col("issue_date").isin(near))
-            for name, schema in schemas.items()}
+    rows = {name: read_values(spark, f"{folder}/{name}", schema, "issue_date", near) for name, schema in schemas.items()}
     return MarketReports(rows.pop("landings"), rows)
 
 
@@ -305,7 +305,8 @@ def _write_repair_list(days: DataFrame, path: str) -> None:
     """A text file for each market with its ``repair_date``s in order, as the newest part of ``path``."""
     lines = days.select("market_id", F.date_format("repair_date", "yyyy-MM-dd").alias("line"),
                         "repair_date").repartition("market_id").sortWithinPartitions("market_id", "repair_date")
-    lines.select("market_id", "line").write.partitionBy("market_id").text(new_part_path(path, next_part(days.sparkSession, path)))
+    spark = days.sparkSession
+    add_part(spark, path, next_part(spark, path), lines.select("market_id", "line").write.partitionBy("market_id").text, "market_id")
 
 
 def repair_market_days(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,16 +2,22 @@
 
 A stored table is a folder of numbered parts. An upsert adds a part with the whole dates it
 touches, and the newest part of a date counts; a replacement adds a part that counts alone.
-No part is ever changed or deleted, so readers never see half a table. A part counts once it
-is complete: work that was cut short is done again beside its remains, and work that is
-repeated after it finished changes nothing.
+No part is ever changed or deleted, so readers never see half a table.
+
+The newest manifest in a table's folder lists its parts and the dates that each is about, those
+without rows too, so nobody has to search the folders. A part counts once a manifest names it:
+work that was cut short is done again beside its remains, and work that is repeated after it
+finished changes nothing. Many small parts can be merged into one that takes their place.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,21 +52,53 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    """Paths of everything directly in a folder; nothing if there is no such folder."""
+class Part(NamedTuple):
+    """Folder of a part below its table's, and the folder names of the dates it has rows for and of those it has none for."""
+
+    folder: str
+    filled: list[str]
+    empty: list[str]
+
+
+def _file_system(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything directly in a folder; nothing if there is no such folder."""
+    fs, folder = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def _read_manifest(spark: SparkSession, path: str) -> tuple[int, dict[int, Part]]:
+    """Number of the newest manifest of a stored table, and its parts in order; -1 and none for a new table."""
+    newest = max((int(n.removesuffix(".json")) for n in _names(spark, f"{path}/_manifests") if n[0].isdigit()), default=-1)
+    if newest < 0:
+        return newest, {}
+    fs, file = _file_system(spark, f"{path}/_manifests/{newest}.json")
+    stream = fs.open(file)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return newest, {int(number): Part(*part) for number, part in json.loads(text).items()}
+
+
+def _write_manifest(spark: SparkSession, path: str, number: int, parts: dict[int, Part]) -> None:
+    """Make ``parts`` the table's content. Fails if another job has stored manifest ``number`` meanwhile."""
+    fs, draft = _file_system(spark, f"{path}/_manifests/.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(json.dumps(dict(sorted(parts.items()))).encode("utf-8"))
+    stream.close()
+    _, file = _file_system(spark, f"{path}/_manifests/{number}.json")
+    if fs.exists(file) or not fs.rename(draft, file):
+        raise RuntimeError(f"another job has changed {path}")
 
 
 def finished_parts(spark: SparkSession, path: str) -> dict[int, str]:
     """Folder of every complete part of a stored table, in the order of their numbers."""
-    parts = {}
-    for part in _entries(spark, path):
-        done = [a for a in _entries(spark, part) if any(e.endswith("/_SUCCESS") for e in _entries(spark, a))]
-        if done:
-            parts[int(part.rpartition("=")[2])] = done[0]
-    return dict(sorted(parts.items()))
+    return {number: f"{path}/{part.folder}" for number, part in _read_manifest(spark, path)[1].items()}
 
 
 def next_part(spark: SparkSession, path: str) -> int:
@@ -73,21 +111,40 @@ def new_part_path(path: str, number: int) -> str:
     return f"{path}/part={number}/attempt=a{uuid.uuid4().hex}"
 
 
+def add_part(spark: SparkSession, path: str, number: int, write: Callable[[str], None], by: str | None = None,
+             covers: list | None = None, merged: bool = False) -> None:
+    """Let ``write`` fill a new folder and count it as part ``number``, in place of all others if it is ``merged`` from them.
+
+    ``by`` is the column it is partitioned by, and ``covers`` lists values that it is about even if it has no rows there.
+    """
+    manifest, parts = _read_manifest(spark, path)
+    folder = new_part_path(path, number)
+    write(folder)
+    filled = [n for n in _names(spark, folder) if n.startswith(f"{by}=")] if by else []
+    empty = sorted({f"{by}={value}" for value in covers or []} - set(filled))
+    _write_manifest(spark, path, manifest + 1, ({} if merged else parts) | {number: Part(folder.removeprefix(f"{path}/"), filled, empty)})
+
+
 def write_part(df: DataFrame, path: str, number: int, partition_by: list[str] | None = None,
                covers: list | None = None) -> None:
     """Store ``df`` as part ``number``, unless that part is complete already.
 
-    ``covers`` lists the values of the partition column that the part is about. Those without rows get a folder too,
-    so that the part takes the place of older rows there.
+    ``covers`` lists the values of the partition column that the part is about; where it has no rows, older ones are gone.
     """
-    if number in finished_parts(df.sparkSession, path):
-        return
-    folder = new_part_path(path, number)
-    for value in covers or []:
-        mark = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{partition_by[0]}={value}/_covered")
-        fs = mark.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-        fs.create(mark).close()
-    write_table(df, folder, partition_by, "append")
+    if number not in finished_parts(df.sparkSession, path):
+        add_part(df.sparkSession, path, number, lambda folder: write_table(df, folder, partition_by),
+                 partition_by[0] if partition_by else None, covers)
+
+
+def merge_parts(spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], most: int) -> None:
+    """Once a stored table has more than ``most`` parts, store ``merge`` of all their rows as one part in their place.
+
+    It takes the last number, so work that made this part and is repeated still changes nothing.
+    """
+    parts = finished_parts(spark, path)
+    if len(parts) > most:
+        rows = merge(read_parts(spark, path, schema))
+        add_part(spark, path, max(parts), lambda folder: write_table(rows, folder), merged=True)
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
@@ -98,13 +155,22 @@ def read_parts(spark: SparkSession, path: str, schema: StructType, folders: list
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
+def read_values(spark: SparkSession, path: str, schema: StructType, by: str, values: list) -> DataFrame:
+    """Rows of all parts of a stored table with one of ``values`` in ``by``, its partition column; no other folder is opened."""
+    wanted = {f"{by}={value}" for value in values}
+    parts = _read_manifest(spark, path)[1].values()
+    return read_parts(spark, path, schema, [f"{path}/{p.folder}/{name}" for p in parts for name in p.filled if name in wanted])
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType, by: str | None = None) -> DataFrame:
     """Current rows of a stored table: the newest part, or the newest part of each value of ``by``."""
-    parts = list(finished_parts(spark, path).values())
+    parts = list(_read_manifest(spark, path)[1].values())
     if by is None:
-        return read_parts(spark, path, schema, parts[-1:])
-    newest = {e.rpartition("/")[2]: e for part in parts for e in _entries(spark, part) if f"/{by}=" in e}
-    return read_parts(spark, path, schema, list(newest.values()))
+        return read_parts(spark, path, schema, [f"{path}/{p.folder}" for p in parts[-1:]])
+    newest: dict[str, str | None] = {}
+    for part in parts:
+        newest |= {name: f"{path}/{part.folder}/{name}" for name in part.filled} | dict.fromkeys(part.empty)
+    return read_parts(spark, path, schema, [folder for folder in newest.values() if folder])
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -156,8 +222,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV without an index column."""
-    df.write.option("header", True).csv(path)
+    """Headed CSV without an index column, as the newest part of ``path``."""
+    spark = df.sparkSession
+    add_part(spark, path, next_part(spark, path), df.write.option("header", True).csv)
 
 
 def job_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
