@@ -55,7 +55,9 @@ def _expected_revisions(pdf: pd.DataFrame) -> pd.DataFrame:
     return out.sort_index()
 
 
-def test_revisions_stream_keeps_latest_values(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("most", [1, 16])
+def test_revisions_stream_keeps_latest_values(spark, odd_dir, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(jobs, "MOST_DELTAS", most)
     landing, land_last = _staged(tmp_path, f"{odd_dir}/zone_demand.parquet", "demand")
     out = str(tmp_path / "revisions")
     jobs.stream_revisions(spark, landing, out)
