@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.slots import epoch_local_parts
@@ -26,25 +26,25 @@ def is_object(body):
     return F.json_object_keys(body).isNotNull()
 
 
+def _usable(body: Column) -> Column:
+    """Whether a response arrived well: status 200 and a JSON object with a ``dt`` (current) or a ``list`` array (forecast)."""
+    items = F.get_json_object(body, "$.list")
+    complete = (F.when(F.col("feed") == "current", F.get_json_object(body, "$.dt").isNotNull())
+                .when(F.col("feed") == "forecast", items.isNotNull() & F.trim(items).startswith("[")).otherwise(True))
+    return F.coalesce((F.col("status") == 200) & is_object(body) & complete, F.lit(False))
+
+
 def fetch_failures(raw: DataFrame) -> DataFrame:
-    """Responses that failed: other status, a body that is not a JSON object, or a missing
-    ``dt`` (current) or ``list`` array (forecast)."""
+    """Responses that are not usable, with the code and message that they state."""
     body = F.col("body")
-    obj = is_object(body)
-    has_dt = F.get_json_object(body, "$.dt").isNotNull()
-    lst = F.get_json_object(body, "$.list")
-    has_list = lst.isNotNull() & F.trim(lst).startswith("[")
-    ok = ((F.col("status") == 200) & obj
-          & F.when(F.col("feed") == "current", has_dt).when(F.col("feed") == "forecast", has_list).otherwise(True))
-    return raw.where(~F.coalesce(ok, F.lit(False))).select(
+    return raw.where(~_usable(body)).select(
         "payload_id", "site", "feed", "fetched_at", "status",
-        F.when(obj, F.get_json_object(body, "$.cod")).alias("code"),
-        F.when(obj, F.get_json_object(body, "$.message")).alias("message"))
+        F.when(is_object(body), F.get_json_object(body, "$.cod")).alias("code"),
+        F.when(is_object(body), F.get_json_object(body, "$.message")).alias("message"))
 
 
 def _good(raw: DataFrame, feed: str) -> DataFrame:
-    failed = fetch_failures(raw.where(F.col("feed") == feed)).select("payload_id")
-    return raw.where(F.col("feed") == feed).join(failed, "payload_id", "left_anti")
+    return raw.where((F.col("feed") == feed) & _usable(F.col("body")))
 
 
 def _reading_fields(r, rain_key: str, offset):
