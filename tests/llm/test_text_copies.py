@@ -174,3 +174,10 @@ def test_segmentations_are_drawn_in_proportion(vocabulary):
     for way, chance in chances.items():
         expected = chance / sum(chances.values())
         assert abs(drawn[way] / n - expected) < 5 * math.sqrt(expected / n) + 1e-3
+
+
+def test_copies_of_a_line_carry_their_keys_once(spark):
+    text = "\n".join([" ".join(_words(12))] * 3 + [" ".join(_words(12))])
+    rows = lines.document_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)).collect()
+    assert len(rows) == 8 and len({r.line for r in rows}) == 2
+    assert sorted(len(r["keys"]) > 0 for r in rows) == [False] * 6 + [True] * 2
