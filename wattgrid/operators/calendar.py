@@ -23,7 +23,7 @@ def with_day_type(df: DataFrame, public_holidays: DataFrame, date_col: str = "da
     """Add year, quarter, weekday, is_holiday and off_day for ``date_col``."""
     hol = holiday_dates(public_holidays)
     parts = calendar_parts(date_col)
-    out = (df.join(hol, F.col(date_col) == F.col("_hdate"), "left")
+    out = (df.join(F.broadcast(hol), F.col(date_col) == F.col("_hdate"), "left")
            .withColumn("is_holiday", F.col("_hdate").isNotNull()).drop("_hdate"))
     return out.withColumns({
         "year": parts["year"], "quarter": parts["quarter"], "weekday": parts["weekday"],
@@ -47,13 +47,14 @@ def with_contract(df: DataFrame, contract_period: DataFrame, public_holidays: Da
                   swap_day_type: bool = False) -> DataFrame:
     """Add ``off_day`` and ``tcq`` (MW) for each (date, period) row of ``df``.
 
-    ``tcq`` is NULL when no contract row covers the slot's quarter.
+    ``tcq`` is NULL when no contract row covers the slot's quarter. Holidays and contracts have a row
+    for each date and for each period of a quarter at most, so every task gets all of them.
     ``swap_day_type`` reproduces a serving variant that used the weekday
     quantity on off days and the other way round.
     """
     typed = with_day_type(df, public_holidays)
     contracts = contract_table(contract_period)
-    joined = typed.join(contracts, ["year", "quarter", "period"], "left")
+    joined = typed.join(F.broadcast(contracts), ["year", "quarter", "period"], "left")
     off = ~F.col("off_day") if swap_day_type else F.col("off_day")
     tcq = F.when(off, F.col("tcq_weekend_ph")).otherwise(F.col("tcq_weekday")) / 1000.0
     return joined.withColumn("tcq", tcq).drop(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.operators.calendar import with_contract
-from wattgrid.operators.readings import DEMAND_TERMS, total_demand
+from wattgrid.operators.readings import DEMAND_TERMS, slot_totals
 
 NET_COLUMNS = ["series_id", "date", "period", "total_demand", "tcq", "net_demand"]
 
@@ -23,7 +23,7 @@ def net_demand(zone_demand: DataFrame, contract_period: DataFrame, public_holida
         zd = zd.where(F.col("date") > F.lit(after).cast("date"))
     if before is not None:
         zd = zd.where(F.col("date") < F.lit(before).cast("date"))
-    totals = total_demand(zd, terms)
+    totals = slot_totals(zd, terms)
     with_tcq = with_contract(totals, contract_period, public_holidays)
     return with_tcq.select("series_id", "date", "period", "total_demand", "tcq",
                            (F.col("total_demand") - F.col("tcq")).alias("net_demand"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattgrid.functions.numeric import rank_key, rank_key_text, zero_if_missing
+from wattgrid.functions.numeric import nan_to_null, rank_key, rank_key_text, zero_if_missing
 from wattgrid.functions.slots import slot_date, slot_index, slot_period, utc_date
 
 SLOT_KEY = ["series_id", "date", "period"]
@@ -59,6 +59,16 @@ def total_demand(zone_demand: DataFrame, terms=DEMAND_TERMS) -> DataFrame:
                          total_demand_column(terms).alias("total_demand"))
 
 
+def slot_totals(zone_demand: DataFrame, terms=DEMAND_TERMS) -> DataFrame:
+    """As :func:`total_demand`, but without the zone.
+
+    Only what decides the total is shuffled: readings that land together with equal measures have the same total.
+    """
+    measures = [nan_to_null(t).alias(t) for t in DEMAND_TERMS]
+    latest = zone_demand.groupBy(*SLOT_KEY).agg(F.max(F.struct("fetched_at", *measures)).alias("r")).select(*SLOT_KEY, "r.*")
+    return latest.select(*SLOT_KEY, total_demand_column(terms).alias("total_demand"))
+
+
 def date_bounds(zone_demand: DataFrame) -> DataFrame:
     """First and last reading date and day coverage of each series."""
     agg = zone_demand.groupBy("series_id").agg(
