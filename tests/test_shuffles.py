@@ -2,13 +2,24 @@
 
 import re
 
-from wattgrid.plans import demand
+import pytest
+
+from wattgrid.plans import analysis, demand
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _series_shuffles(df):
+    return len(re.findall(r"Exchange hashpartitioning\([^)]*series_id", _plan(df)))
+
+
+@pytest.mark.parametrize("job", [analysis.serving_window, analysis.training_windows, analysis.split_by_ratio])
+def test_windows_shuffle_readings_once(spark, small_dir, job):
+    assert _series_shuffles(job(spark, small_dir)) == 1
+
+
 def test_net_demand_shuffles_only_what_decides_the_total(spark, small_dir):
     scans = re.findall(r"FileScan parquet \[([^]]*)\]", _plan(demand.net_demand(spark, small_dir)))
     columns = next(s for s in scans if "transmission_loss" in s)
