@@ -76,6 +76,15 @@ def test_revisions_stream_keeps_latest_values(spark, odd_dir, tmp_path, monkeypa
     pd.testing.assert_frame_equal(again.set_index(key).sort_index(), got)
 
 
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_market, "market_raw")])
+def test_small_files_that_wait_share_a_batch(spark, small_dir, tmp_path, job, table):
+    landing = str(tmp_path / "landing")
+    _land(f"{small_dir}/{table}.parquet", landing)
+    job(spark, landing, str(tmp_path / "out"))
+    assert [f for f in os.listdir(tmp_path / "out" / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+
+
 def test_weather_stream_equals_batch(spark, odd_dir, tmp_path):
     landing, land_last = _staged(tmp_path, f"{odd_dir}/weather_raw.parquet", "weather")
     out = str(tmp_path / "weather")
