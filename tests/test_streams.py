@@ -77,7 +77,7 @@ def test_revisions_stream_keeps_latest_values(spark, odd_dir, tmp_path, monkeypa
 
 
 @pytest.mark.parametrize("job, table", [
-    (jobs.stream_revisions, "zone_demand"), (jobs.stream_market, "market_raw")])
+    (jobs.stream_revisions, "zone_demand"), (jobs.stream_weather, "weather_raw"), (jobs.stream_market, "market_raw")])
 def test_small_files_that_wait_share_a_batch(spark, small_dir, tmp_path, job, table):
     landing = str(tmp_path / "landing")
     _land(f"{small_dir}/{table}.parquet", landing)
