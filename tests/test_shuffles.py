@@ -2,8 +2,10 @@
 
 import re
 
+import numpy as np
 import pytest
 
+from wattgrid.operators import series as ts
 from wattgrid.plans import analysis, demand
 
 
@@ -24,3 +26,10 @@ def test_net_demand_shuffles_only_what_decides_the_total(spark, small_dir):
     scans = re.findall(r"FileScan parquet \[([^]]*)\]", _plan(demand.net_demand(spark, small_dir)))
     columns = next(s for s in scans if "transmission_loss" in s)
     assert "source" not in columns and "zone" not in columns
+
+
+def test_unit_root_lags_are_compared_without_the_rows(monkeypatch):
+    sizes, fit = [], ts._ols
+    monkeypatch.setattr(ts, "_ols", lambda y, x: sizes.append(len(y)) or fit(y, x))
+    found = ts.adf_test(np.cumsum(np.random.default_rng(3).normal(size=5000)))
+    assert found["statistic"] is not None and len([n for n in sizes if n > 100]) == 1

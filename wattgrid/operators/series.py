@@ -175,10 +175,12 @@ def adf_test(x: np.ndarray) -> dict:
         return empty
     y_all, x_all = _adf_design(x, max_lag)
     nobs = len(y_all)
+    # the triangle of one decomposition has the residuals of all regressions on some of the columns
+    triangle = np.linalg.qr(np.column_stack([x_all, y_all]), mode="r")
     best = None
     for p in range(0, max_lag + 1):
         cols = list(range(0, p + 1)) + [x_all.shape[1] - 1]
-        _, ssr = _ols(y_all, x_all[:, cols])
+        _, ssr = _ols(triangle[:, -1], triangle[:, cols])
         k = len(cols)
         if ssr <= 0:
             continue
