@@ -5,8 +5,9 @@ import re
 import numpy as np
 import pytest
 
+from wattgrid.operators import autoregression as ar
 from wattgrid.operators import series as ts
-from wattgrid.plans import analysis, demand
+from wattgrid.plans import analysis, demand, forecasting
 
 
 def _plan(df):
@@ -28,6 +29,10 @@ def test_net_demand_shuffles_only_what_decides_the_total(spark, small_dir):
     assert "source" not in columns and "zone" not in columns
 
 
+def test_models_are_fitted_to_series_reduced_once(spark, small_dir):
+    assert "FileScan" not in _plan(ar.lagged_rows(forecasting.stored_series(spark, small_dir)))
+
+
 def test_unit_root_lags_are_compared_without_the_rows(monkeypatch):
     sizes, fit = [], ts._ols
     monkeypatch.setattr(ts, "_ols", lambda y, x: sizes.append(len(y)) or fit(y, x))
