@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -181,3 +182,14 @@ def test_copies_of_a_line_carry_their_keys_once(spark):
     rows = lines.document_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)).collect()
     assert len(rows) == 8 and len({r.line for r in rows}) == 2
     assert sorted(len(r["keys"]) > 0 for r in rows) == [False] * 6 + [True] * 2
+
+
+def test_encoding_a_batch_takes_little_memory():
+    vocabulary = pieces.load_vocabulary(pieces.default_model())
+    words = (np.base_repr(k * 7919, 36).lower() for k in range(10**5, 10**5 + pieces.BATCH_BYTES // 6))  # no word recurs
+    text = " ".join(words).encode()[:pieces.BATCH_BYTES]
+    tracemalloc.start()
+    pieces.sample_pieces([text], np.array([1]), vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from wattgrid.llm.texts import add_text_columns, read_documents
 from wattgrid.llm.words import EXACT, hash_spans, mix, running_sums
 
-BATCH_BYTES = 2_000_000
+#: Bytes of texts whose lattice is built at once. It takes some 250 times as much memory at most.
+BATCH_BYTES = 400_000
 BATCH_ROWS = 1_000
 _SPACE = 0x20
 _FILTER_SHIFT = np.uint64(44)
