@@ -9,9 +9,11 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from wattgrid.operators import netdemand, windows
 from wattgrid.plans import demand, forecasting, market, streams, weather
 from wattgrid.streaming import jobs
 
@@ -159,3 +161,36 @@ def test_forecast_stream_ends_with_batch_forecast(spark, small_dir, tmp_path):
     last = issued[issued["batch"] == 2].drop(columns="batch").sort_values(key)
     pd.testing.assert_frame_equal(last.reset_index(drop=True), batch.sort_values(key).reset_index(drop=True),
                                   check_dtype=False, rtol=1e-9)
+
+
+def test_files_that_wait_together_issue_a_forecast_each(spark, small_dir, tmp_path):
+    """With revised and late readings in later files, made up for the test."""
+    store, landing = str(tmp_path / "models"), str(tmp_path / "landing")
+    readings = pq.read_table(f"{small_dir}/zone_demand.parquet").to_pandas()
+    contracts = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("contract_period", "public_holidays")]
+    models = forecasting.newest_autoregressions(spark, demand.net_series(spark, small_dir), store).checkpoint()
+    readings = readings.sort_values(["date", "period"], kind="stable").reset_index(drop=True)
+    revised = readings.sample(frac=0.2, random_state=3)
+    revised = revised.assign(demand=revised["demand"] + 5, fetched_at=readings["fetched_at"].max() + pd.Timedelta("1h"))
+    cut = [int(len(readings) * share) for share in (0.8, 0.87, 0.94)]
+    late = readings.iloc[cut[0] - 500:cut[0]:2]
+    files = [readings.iloc[:cut[0]].drop(late.index), pd.concat([readings.iloc[cut[0]:cut[1]], revised.loc[revised.index < cut[0]]]),
+             late, readings[readings["series_id"] == readings["series_id"].iloc[0]].iloc[-40:], readings.iloc[cut[1]:]]
+    os.makedirs(landing)
+    schema = pq.read_schema(f"{small_dir}/zone_demand.parquet")
+    expected = []
+    for k, rows in enumerate(files):
+        path = f"{landing}/{9 - k}.parquet"  # their names are not in the order in which they land
+        pq.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+        landed = spark.read.parquet(*[f"{landing}/{9 - j}.parquet" for j in range(k + 1)])
+        landed = landed.join(spark.read.parquet(path).select("series_id").distinct(), "series_id", "left_semi")
+        issued = forecasting.next_forecasts(netdemand.net_series(landed, *contracts), windows.targets(landed), models, *contracts)
+        expected.append(issued.toPandas().assign(batch=k))
+    key = ["batch", "series_id", "date", "period"]
+    expected = pd.concat(expected).sort_values(key).reset_index(drop=True)
+    assert expected["batch"].nunique() == len(files)
+    for name, at_once in (("together", None), ("pairs", 2)):
+        got = jobs.stream_forecast(spark, landing, str(tmp_path / name), models, *contracts, at_once).toPandas()
+        pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True), expected, check_dtype=False, rtol=1e-9)
+    assert [f for f in os.listdir(tmp_path / "together" / "checkpoint" / "commits") if f.isdigit()] == ["0"]
