@@ -61,6 +61,18 @@ def test_near_copies_match_all_pairs_compared(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == ["doc_id", "text", "node"]
 
 
+def test_texts_are_dealt_out_once_to_drop_near_copies(spark):
+    docs = spark.createDataFrame([(i, " ".join(_words(9))) for i in range(4)], "doc_id long, text string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = near_copies.drop_near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    after_join = plan[plan.index("Window"):plan.index("SortMergeJoin")]
+    assert "Exchange" not in after_join
+
+
 def test_chains_become_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in groups.connected_groups(links).collect()}

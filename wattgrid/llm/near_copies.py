@@ -164,12 +164,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     rows, groups = near_copy_groups(docs)
     kept = (rows.distinct().join(groups, "node", "left")
             .groupBy(F.coalesce("root", "node").alias("root")).agg(F.min(F.struct("doc_id", "node")).alias("kept"))
-            .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.node").alias("_kept_node")))
-    columns = docs.columns
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_node"))
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return (docs.join(kept, same, "left_semi").withColumn("_repeat", F.row_number().over(repeats))
-            .where("_repeat = 1").select(*columns))
+            .select(F.xxhash64("kept.doc_id", "kept.node").alias("_copy")))
+    # one key for the join and the window, so texts are dealt out once
+    keyed = docs.withColumn("_copy", F.xxhash64("doc_id", F.xxhash64("text")))
+    repeats = Window.partitionBy("_copy").orderBy(F.lit(0))
+    return (keyed.join(kept, "_copy", "left_semi").withColumn("_repeat", F.row_number().over(repeats))
+            .where("_repeat = 1").select(*docs.columns))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
