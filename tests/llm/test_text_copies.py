@@ -196,6 +196,22 @@ def test_copies_of_a_line_carry_their_keys_once(spark):
     assert sorted(len(r["keys"]) > 0 for r in rows) == [False] * 6 + [True] * 2
 
 
+def test_lines_are_cut_and_compared_without_python_workers(spark, monkeypatch):
+    monkeypatch.setattr(lines, "stored", lambda df, name: df)
+    docs = spark.createDataFrame([(1, " ".join(_words(12)))], "doc_id long, text string")
+    plan = lines.document_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_simhash_has_the_bits_that_most_signs_have(spark):
+    parts = ["".join(RNG.choice(list("abcdefgh"), n)) for n in (5, 7) for _ in range(20)]
+    hashes = {r.c: r.h for r in spark.createDataFrame([(c,) for c in "abcdefgh"], "c string").select("c", F.xxhash64("c").alias("h")).collect()}
+    found = spark.createDataFrame([(p,) for p in parts], "p string").select("p", lines.simhash(F.col("p")).alias("h")).collect()
+    for part, value in found:
+        votes = [sum(hashes[c] >> k & 1 for c in part) for k in range(64)]
+        assert value % 2**64 == sum(1 << k for k in range(64) if 2 * votes[k] > len(part))
+
+
 def test_encoding_a_batch_takes_little_memory():
     vocabulary = pieces.load_vocabulary(pieces.default_model())
     words = (np.base_repr(k * 7919, 36).lower() for k in range(10**5, 10**5 + pieces.BATCH_BYTES // 6))  # no word recurs

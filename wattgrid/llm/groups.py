@@ -76,16 +76,16 @@ def partner_bounds(apart: DataFrame, sets: DataFrame, similarity: float) -> Data
     return apart.join(bounds.where(F.col("most") >= F.floor(similarity * size)), "node")
 
 
-def set_marks(sets: DataFrame) -> DataFrame:
+def set_marks(sets: DataFrame, numbers: int = MARKS) -> DataFrame:
     """``node`` and ``marks``, bits set by the elements of its ``content``, which are hashes.
 
     Two sets differ in at least as many elements as their marks differ in bits.
     """
     element = F.col("element").cast("long")
-    number = F.shiftright(element, 6).bitwiseAND(F.lit(MARKS - 1))
+    number = F.shiftright(element, 6).bitwiseAND(F.lit(numbers - 1))
     bits = sets.select("node", F.explode("content").alias("element")).select(
         "node", number.alias("number"), F.expr("shiftleft(1L, cast(element & 63 as int))").alias("bit"))
-    marks = [F.coalesce(F.bit_or(F.when(F.col("number") == k, F.col("bit"))), F.lit(0)) for k in range(MARKS)]
+    marks = [F.coalesce(F.bit_or(F.when(F.col("number") == k, F.col("bit"))), F.lit(0)) for k in range(numbers)]
     return bits.groupBy("node").agg(F.array(*marks).alias("marks"))
 
 
@@ -107,7 +107,7 @@ def possible_pairs(bounded: DataFrame, similarity: float) -> DataFrame:
 
 
 def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame], similar: Column,
-                  jaccard: float | None = None, brief: Column | None = None,
+                  jaccard: float | None = None, brief: Callable[[DataFrame], DataFrame] | None = None,
                   near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to another one.
 
@@ -149,7 +149,7 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
         apart = still_apart(apart.select("node", "key"), groups)
         possible = F.lit(True)
         if brief is not None and near is not None:
-            apart = apart.join(held.select("node", brief.alias("brief")), "node")
+            apart = apart.join(stored(brief(held.join(apart.select("node").distinct(), "node")), "briefs"), "node")
             possible = near(F.col("x.brief"), F.col("y.brief"))
         pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.root < y.root").where(possible)
         return joined(groups, verified(pairs.select("x.node", F.col("y.node").alias("other"))))
