@@ -115,7 +115,8 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     that share a key and returns each with a ``content``; ``similar`` compares ``x`` and ``y``,
     the contents of two nodes. If contents are arrays of hashes that need at least a Jaccard
     similarity of ``jaccard`` for a link, fewer pairs are compared. So are they if
-    ``near`` tells from the ``brief`` of two contents, a small part of each, whether a link is possible.
+    ``near`` tells from the briefs of two contents whether a link is possible. ``brief`` gets nodes with
+    their ``content`` and returns each with its ``brief``.
     """
     hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
     keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
