@@ -80,6 +80,26 @@ def test_chains_become_one_group(spark):
     assert groups.connected_groups(links.limit(0)).isEmpty()
 
 
+def test_keys_of_the_same_nodes_are_compared_once(spark, monkeypatch):
+    tables, store = [], groups.stored
+
+    def recorded(df, name):
+        tables.append((name, store(df, name)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(groups, "stored", recorded)
+    members = spark.createDataFrame([(n, k) for k in range(9) for n in (1, 2, 3)] + [(3, 9), (4, 9)], "node long, key long")
+    found = groups.group_by_keys(members, lambda nodes: nodes.withColumn("content", F.col("node") % 2), F.expr("x = y"))
+    assert {(r.node, r.root) for r in found.collect()} == {(1, 1), (3, 1)}
+    assert next(t for name, t in tables if name == "candidates").count() == 5
+
+
+def test_marks_tell_odd_numbers_of_elements(spark):
+    rows = [(1, 5), (1, 5), (1, 70), (2, 5), (2, 5), (2, 5)]
+    marks = groups.odd_marks(spark.createDataFrame(rows, "node long, element long"), 2).collect()
+    assert {r.node: r.marks for r in marks} == {1: [0, 1 << 6], 2: [1 << 5, 0]}
+
+
 def test_repeated_and_similar_lines_stay_once(spark):
     first, other, short = " ".join(_words(150)), " ".join(_words(20)), "so it is"
     similar = first.replace(first.split()[70], "changed", 1)

@@ -27,6 +27,8 @@ SIZE_STEP = 1.05
 MARKS = 32
 #: Each of these numbers puts hashes in another order, whose first item in a key is a hub.
 HUB_ORDERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
+#: Keys of each node by which a pair that shares several keys is made only once.
+FIRST_KEYS = 8
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -76,17 +78,28 @@ def partner_bounds(apart: DataFrame, sets: DataFrame, similarity: float) -> Data
     return apart.join(bounds.where(F.col("most") >= F.floor(similarity * size)), "node")
 
 
+def _marks(elements: DataFrame, numbers: int, combine: Callable[[Column], Column]) -> DataFrame:
+    element = F.col("element").cast("long")
+    number = F.shiftright(element, 6).bitwiseAND(F.lit(numbers - 1))
+    bits = elements.select("node", number.alias("number"), F.expr("shiftleft(1L, cast(element & 63 as int))").alias("bit"))
+    marks = [F.coalesce(combine(F.when(F.col("number") == k, F.col("bit"))), F.lit(0)) for k in range(numbers)]
+    return bits.groupBy("node").agg(F.array(*marks).alias("marks"))
+
+
 def set_marks(sets: DataFrame, numbers: int = MARKS) -> DataFrame:
     """``node`` and ``marks``, bits set by the elements of its ``content``, which are hashes.
 
     Two sets differ in at least as many elements as their marks differ in bits.
     """
-    element = F.col("element").cast("long")
-    number = F.shiftright(element, 6).bitwiseAND(F.lit(numbers - 1))
-    bits = sets.select("node", F.explode("content").alias("element")).select(
-        "node", number.alias("number"), F.expr("shiftleft(1L, cast(element & 63 as int))").alias("bit"))
-    marks = [F.coalesce(F.bit_or(F.when(F.col("number") == k, F.col("bit"))), F.lit(0)) for k in range(numbers)]
-    return bits.groupBy("node").agg(F.array(*marks).alias("marks"))
+    return _marks(sets.select("node", F.explode("content").alias("element")), numbers, F.bit_or)
+
+
+def odd_marks(elements: DataFrame, numbers: int) -> DataFrame:
+    """``node`` and ``marks``, bits that each ``element`` of the node turns over. Elements are hashes and may recur.
+
+    One element more or less changes one bit, so two bags differ in at least as many elements as their marks in bits.
+    """
+    return _marks(elements, numbers, F.bit_xor)
 
 
 def possible_pairs(bounded: DataFrame, similarity: float) -> DataFrame:
@@ -119,13 +132,21 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     their ``content`` and returns each with its ``brief``.
     """
     hubs = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in HUB_ORDERS]
-    keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+    keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
+                                      F.bit_xor(F.xxhash64("node")).alias("mixed"),
                                       F.array_distinct(F.array(*hubs)).alias("hubs")).where("low < high")
+    # keys of the same nodes give the same pairs, so one of them is enough
+    keys = keys.groupBy("low", "high", "n", "mixed", "hubs").agg(F.min("key").alias("key"))
     shared = stored(members.join(keys.select("key", "hubs"), "key"), "candidates")
     held = stored(contents(shared.select("node").distinct()), "candidate-contents")
+    briefs = None if brief is None or near is None else stored(brief(held), "briefs")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        if briefs is not None:
+            pairs = (pairs.join(briefs.select(F.col("node").alias("a"), F.col("brief").alias("x")), "a")
+                     .join(briefs.select(F.col("node").alias("b"), F.col("brief").alias("y")), "b")
+                     .where(near(F.col("x"), F.col("y"))).select("a", "b"))
         return stored(pairs.join(held.select(F.col("node").alias("a"), F.col("content").alias("x")), "a")
                       .join(held.select(F.col("node").alias("b"), F.col("content").alias("y")), "b")
                       .where(similar).select("a", "b"), "links")
@@ -148,10 +169,13 @@ def group_by_keys(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
         central = apart.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("other"))
         groups = joined(groups, verified(apart.join(central, "key").where("node <> other")))
         apart = still_apart(apart.select("node", "key"), groups)
-        possible = F.lit(True)
-        if brief is not None and near is not None:
-            apart = apart.join(stored(brief(held.join(apart.select("node").distinct(), "node")), "briefs"), "node")
-            possible = near(F.col("x.brief"), F.col("y.brief"))
+        first_keys = F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_KEYS)
+        apart = apart.join(apart.groupBy("node").agg(first_keys.alias("first_keys")), "node")
+        common = F.array_min(F.array_intersect("x.first_keys", "y.first_keys"))
+        possible = F.coalesce(common, F.col("x.key")) == F.col("x.key")
+        if briefs is not None:
+            apart = apart.join(briefs, "node")
+            possible = near(F.col("x.brief"), F.col("y.brief")) & possible
         pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.root < y.root").where(possible)
         return joined(groups, verified(pairs.select("x.node", F.col("y.node").alias("other"))))
     bounded = stored(partner_bounds(apart, held, jaccard).withColumn("step", _step(F.col("size"))), "candidates")

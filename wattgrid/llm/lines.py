@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wattgrid.llm.groups import group_by_keys, set_marks
+from wattgrid.llm.groups import group_by_keys, odd_marks
 from wattgrid.llm.texts import read_documents, stored
 
 #: Lines with fewer words and fewer letters recur by chance (headings, list marks), so all of them stay.
@@ -33,8 +33,8 @@ FEW_WORDS, WORD_BYTES = 10, 48
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Characters that stand for words in comparisons: all those of two bytes. Two words share one by chance once in 1,920 times.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
-#: Numbers of 64 bits in which the pairs of neighbouring signs of a line leave a mark each.
-MARKS = 4
+#: Numbers of 64 bits that tell for groups of signs whether a line has an odd number of them.
+MARKS = 16
 
 
 def _words(line: Column) -> Column:
@@ -115,23 +115,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = stored(shared.select("node", "key").distinct(), "line-keys")
 
     def contents(nodes: DataFrame) -> DataFrame:
-        return (firsts.select(F.col("line").alias("node"), F.col("signs").alias("content")).join(nodes, "node")
+        return (firsts.select(F.col("line").alias("node"), F.col("signs").alias("content"), "letters").join(nodes, "node")
                 .dropDuplicates(["node"]))
 
     def brief(held: DataFrame) -> DataFrame:
-        """Length and marks of contents. Each edit changes two pairs of neighbouring signs at most, in both lines."""
-        n = F.length("content")
-        pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda k: F.xxhash64(F.substring("content", k, F.lit(2))))
-        marks = set_marks(held.select("node", pairs.alias("content")), MARKS)
-        return held.select("node", n.alias("length")).join(marks, "node").select("node", F.struct("length", "marks").alias("brief"))
+        """Length and marks of contents, and the most marks that an edit changes.
+
+        An edit takes one sign away and adds one. Lines share most letters, so pairs of neighbouring letters are marked.
+        """
+        letters = F.split("content", "")
+        pairs = F.zip_with(letters, F.slice(letters, 2, F.length("content")), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
+        elements = held.select("node", F.explode(F.when(F.col("letters"), pairs).otherwise(letters)).alias("element"))
+        marks = odd_marks(elements.select("node", F.xxhash64("element").alias("element")), MARKS)
+        changes = F.when(F.col("letters"), 4).otherwise(2)
+        return (held.select("node", F.length("content").alias("length"), changes.alias("changes")).join(marks, "node")
+                .select("node", F.struct("length", "changes", "marks").alias("brief")))
 
     def most(x: Column, y: Column) -> Column:
         return F.floor((1 - SIMILARITY) * F.greatest(x, y) + 1e-9).cast("int")
 
     def near(x: Column, y: Column) -> Column:
         differing = sum((F.bit_count(x["marks"][k].bitwiseXOR(y["marks"][k])) for k in range(MARKS)), F.lit(0))
-        edits = most(x["length"], y["length"])
-        return (F.abs(x["length"] - y["length"]) <= edits) & (differing <= 4 * edits)
+        edits, longer = most(x["length"], y["length"]), F.abs(x["length"] - y["length"])
+        # an added or missing sign changes fewer marks than a replaced one
+        return (longer <= edits) & (differing <= F.greatest(x["changes"], y["changes"]) * edits - longer)
 
     edits = most(F.length("x"), F.length("y"))
     similar = F.when(F.abs(F.length("x") - F.length("y")) <= edits, F.call_function("levenshtein", F.col("x"), F.col("y"), edits) >= 0
