@@ -29,8 +29,8 @@ SIMILARITY = 0.9
 SHORT_PART, LONG_PART, LONG = 5, 7, 21
 #: Lines with fewer words, or with more bytes to a word, are compared by letters instead of words.
 FEW_WORDS, WORD_BYTES = 10, 48
-#: What stands between words, in lower-case text.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words, in lower-case text. Characters are listed one by one, as Java looks those up faster than ranges.
+BETWEEN_WORDS = "[" + "".join(f"\\x{c:02X}" for c in range(0x80) if chr(c) not in string.ascii_lowercase + string.digits) + "]+"
 #: Characters that stand for words in comparisons: all those of two bytes. Two words share one by chance once in 1,920 times.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
 #: Numbers of 64 bits that tell for groups of signs whether a line has an odd number of them.
