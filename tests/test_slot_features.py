@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from wattgrid.operators.archive import MONTHS
+from wattgrid.operators.archive import MONTHS, archive_slots
 from wattgrid.operators.slot_weather import MEASURES, slot_weather
 from wattgrid.plans import demand
+from wattgrid.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -28,6 +29,25 @@ def test_archive_equals_plain_python(spark, small_dir, odd_dir, which):
     assert {(r.series_id, r.date, r.period): (r.slot_start, r.demand) for r in found} == expected
 
 
+def test_archive_lines_are_parsed_without_rewriting_their_texts(spark):
+    # lines made up for this test
+    lines = spark.createDataFrame([
+        (1, "s", "\t2024 ", " FEBRUARY\n", "\x0b029", "007\r\n", " -1.50\f"),
+        (1, None, "2024", "May", "1", "48", "3"),
+        (None, "s", "2023", "February", "29", "49", "1e3"),
+        (4, "s", "24", "Feb", "1.0", "0", ".5"),
+        (5, "s", None, None, None, None, None),
+        (6, "s", "", " ", "", "4 8", "NaN")], SCHEMAS["demand_archive"])
+    slots = archive_slots(lines)
+    none = (None, None, None, None)
+    assert [tuple(r) for r in slots.select("line_id", "series_id", "date", "period", "slot_start", "demand").collect()] == [
+        (1, "s", dt.date(2024, 2, 29), 7, dt.datetime(2024, 2, 29, 3), -1.5),
+        (1, None, dt.date(2024, 5, 1), 48, dt.datetime(2024, 5, 1, 23, 30), 3.0),
+        (None, "s", *none), (4, "s", *none), (5, "s", *none), (6, "s", *none)]
+    usable = slots.where("date is not null and period is not null and demand is not null")
+    assert "regexp_replace" not in usable._jdf.queryExecution().executedPlan().toString()
+
+
 def test_observations_come_before_forecasts_of_the_last_three_hours(spark):
     schema = "site string, date date, time string, period int, temp double, humidity double, wind_speed double, clouds double"
     day = dt.date(2024, 5, 1)

Parse archived demand lines with fewer text operations (load_demand_archive)

Symptom: Loading 1.66 million archived lines took 10085 CPU seconds per GB of input, nearly all of it JVM time in the two scans that parse the lines.
Evidence: The filters for usable and unusable lines are pushed below the parsing, so Spark repeats each field's regular-expression trim many times per line. Those two stages took 80 and 35 task seconds.
Fix: Numbers are matched with their outer white space and cast directly, dates are cast from text, and one pattern checks the range of periods. Which lines are usable does not change.
Effect: at 1 GB of input CPU 1736 -> 646 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 82 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9799 -> 2340 s, shuffle 9.95 -> 9.95 GB, spill 1.72 -> 1.72 GB, read 3.07 -> 3.07 GB, longest task 306 -> 37 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1993 -> 660 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 93 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MONTHS = ["january", "february", "march", "april", "may", "june",
           "july", "august", "september", "october", "november", "december"]
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def month_number(name: Column) -> Column:
@@ -21,16 +22,13 @@ def slot_start(date: Column, period: Column) -> Column:
 
 def archive_slots(lines: DataFrame) -> DataFrame:
     """Every line with its ``date``, ``period``, ``slot_start`` and ``demand``, NULL where it names no real slot or number."""
-    text = {c: F.regexp_replace(c, r"^\s+|\s+$", "") for c in ("year", "month", "day", "period", "demand_sum")}
-
-    def number(column: str, pattern: str, kind: str) -> Column:
-        return F.when(text[column].rlike(pattern), text[column].try_cast(kind))
-
-    month, day = month_number(text["month"]), number("day", r"^[0-9]+\z", "int")
-    date = F.when((month > 0) & day.between(1, 31), F.try_to_date(
-        F.concat_ws("-", number("year", r"^[0-9]{4}\z", "string"), F.lpad(month.cast("string"), 2, "0"),
-                    F.lpad(day.cast("string"), 2, "0")), "yyyy-MM-dd"))
-    period = number("period", r"^[0-9]+\z", "int")
-    parsed = lines.select("line_id", "series_id", date.alias("date"), F.when(period.between(1, 48), period).alias("period"),
-                          number("demand_sum", r"^-?[0-9]+(\.[0-9]+)?\z", "double").alias("demand"))
+    def number(column: str, digits: str, kind: str) -> Column:
+        # casts skip outer white space themselves
+        return F.when(F.col(column).rlike(rf"^\s*{digits}\s*\z"), F.col(column).try_cast(kind))
+
+    year, month = (F.btrim(c, F.lit(WHITE_SPACE)) for c in ("year", "month"))
+    date = F.concat(F.when(year.rlike(r"^[0-9]{4}\z"), year), F.lit("-"), month_number(month), F.lit("-"), number("day", "[0-9]+", "int"))
+    parsed = lines.select("line_id", "series_id", date.try_cast("date").alias("date"),
+                          number("period", "0*([1-9]|[1-3][0-9]|4[0-8])", "int").alias("period"),
+                          number("demand_sum", r"-?[0-9]+(\.[0-9]+)?", "double").alias("demand"))
     return parsed.withColumn("slot_start", slot_start(F.col("date"), F.col("period")))
