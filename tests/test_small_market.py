@@ -140,6 +140,18 @@ def test_repaired_days_gain_what_landed_since(spark, landing, tmp_path):
     assert whole == {tuple(r) for r in market.ingest_dispatch(spark, landing).collect()}
 
 
+def test_repairs_parse_each_report_once(spark, landing, tmp_path, monkeypatch):
+    plans, build = [], market.mk.dispatch_table
+
+    def noted(*tables):
+        plans.extend(t._jdf.queryExecution().optimizedPlan().toString() for t in tables)
+        return build(*tables)
+
+    monkeypatch.setattr(market.mk, "dispatch_table", noted)
+    market.repair_market_days(spark, landing, str(tmp_path / "out"))
+    assert len(plans) == 4 and not any("regexp_extract_all" in p for p in plans)
+
+
 def test_dates_that_lose_their_rows_are_empty(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "v long, date date"
     tables.write_part(spark.createDataFrame([(1, DAY), (2, NEXT)], schema), path, 0, ["date"])

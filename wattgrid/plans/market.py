Parse each market report once when repairing days (repair_market_days)

Symptom: Reworking requested days took 1928 CPU seconds per GB of input on the small tables, nearly all of it in the JVM.
Evidence: The parsed reports were only a plan, so every join and aggregation behind the two dispatch tables ran the XML parser again, and filters on parsed dates ran it once more for each tested value. About ten stages of 2 s each did the same parsing.
Fix: The parsed rows of the reports issued around the requested days are checkpointed once, and both tables are built from them.
Effect: at 1 GB of input CPU 3206 -> 997 s, shuffle 0.29 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 12691 -> 3289 s, shuffle 1.76 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 78 -> 53 s, peak JVM execution memory of a task 370 -> 386 MB; with hot keys, at 1 GB of input CPU 2718 -> 914 s, shuffle 0.27 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -69,6 +69,14 @@ class MarketReports:
         chosen = F.col("issue_date").isin(dates)
         return MarketReports(self.unwrapped.where(chosen), {name: getattr(self, name).where(chosen) for name in names})
 
+    def parsed_once(self) -> "MarketReports":
+        """The same reports with their rows checkpointed to the shared work folder.
+
+        For jobs that read each report type several times: parsing XML costs far more than reading its rows again,
+        and a filter on parsed values would parse every element once more for each value it tests.
+        """
+        return MarketReports(self.unwrapped, {name: getattr(self, name).checkpoint() for name in PARSERS})
+
     def runs(self) -> DataFrame:
         return mk.selected_runs(self.unwrapped, self.catalogue)
 
@@ -318,7 +326,7 @@ def repair_market_days(spark: SparkSession, base_dir: str, out_dir: str | None =
     folder = job_dir(spark, "repair_market_days", out_dir)
     requests = replace_table(read_repair_list(spark, base_dir, out_dir), f"{folder}/requests")
     dates = sorted(r.repair_date for r in requests.select("repair_date").distinct().collect())
-    reports = MarketReports.load_once(spark, base_dir).issued_on(_dates_around(dates))
+    reports = MarketReports.load_once(spark, base_dir).issued_on(_dates_around(dates)).parsed_once()
     days = requests.withColumnRenamed("repair_date", "date")
     after = replace_table(reports.dispatch_table().join(days, ["market_id", "date"], "left_semi"), f"{folder}/repaired_rows")
     report = replace_table(mk.repaired_days(requests, reports.known_by_day(requests).dispatch_table(), after), f"{folder}/report")
