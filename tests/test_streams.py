@@ -5,6 +5,7 @@ sees two of them, is restarted from its checkpoint after the third lands, and
 must end with the same table as the batch job over everything.
 """
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -15,6 +16,8 @@ import pytest
 
 from wattgrid.operators import netdemand, windows
 from wattgrid.plans import demand, forecasting, market, streams, weather
+from wattgrid.sinks.tables import read_parts, write_part
+from wattgrid.sources.tables import SCHEMAS
 from wattgrid.streaming import jobs
 
 
@@ -78,6 +81,32 @@ def test_revisions_stream_keeps_latest_values(spark, odd_dir, tmp_path, monkeypa
     pd.testing.assert_frame_equal(again.set_index(key).sort_index(), got)
 
 
+def test_revisions_are_stored_as_they_land_and_compared_when_read(spark, tmp_path):
+    # readings made up for this test
+    day, nan = dt.date(2024, 5, 1), float("nan")
+    first, second, third = (dt.datetime(2024, 5, 1, hour) for hour in (1, 2, 3))
+    batch = spark.createDataFrame([
+        ("s", "z", day, 1, nan, 1.0, None, 0.0, "meter", third),
+        *2 * [("s", "z", day, 1, 5.0, 0.0, None, 0.0, None, third)],
+        ("s", "z", day, 1, 9.0, 9.0, 9.0, 9.0, "meter", second),
+        ("s", "z", day, 2, 9.0, 9.0, 9.0, 9.0, "meter", None),
+        (None, "z", None, None, 1.0, nan, None, None, "", second)], SCHEMAS["zone_demand"])
+    delta = jobs.revision_delta(batch)
+    assert "Exchange" not in delta._jdf.queryExecution().executedPlan().toString()
+    # tables stored earlier hold the values of a reading in another order, and one delta for each slot
+    stored = spark.createDataFrame([
+        ("s", day, 1, (7.0, 7.0, 7.0, 7.0, "estimate", first), [first, second]),
+        ("s", day, 2, (nan, 2.0, 2.0, 2.0, "estimate", second), [second])],
+        "series_id string, date date, period int, best struct<demand: double, tcl: double, transmission_loss: double, solar: double, "
+        "source: string, fetched_at: timestamp>, versions array<timestamp>")
+    path = str(tmp_path / "deltas")
+    write_part(stored, path, 0)
+    write_part(delta, path, 1)
+    assert {tuple(r) for r in jobs.revision_state(read_parts(spark, path, delta.schema)).collect()} == {
+        ("s", day, 1, 5.0, 0.0, None, 0.0, None, 3, third), ("s", day, 2, None, 2.0, 2.0, 2.0, "estimate", 1, second),
+        (None, None, None, 1.0, None, None, None, "", 1, second)}
+
+
 @pytest.mark.parametrize("job, table", [
     (jobs.stream_revisions, "zone_demand"), (jobs.stream_weather, "weather_raw"), (jobs.stream_market, "market_raw")])
 def test_small_files_that_wait_share_a_batch(spark, small_dir, tmp_path, job, table):
